@@ -28,6 +28,7 @@ class TableRun:
                  readings: DataFrame | None = None, rules: DataFrame | None = None):
         self.spark = spark
         self.folder = folder
+        self.chunk_micros = chunk_micros
         self.layout = mon.table_layout(chunk_micros)
         self._readings = readings
         self._rules = rules
