@@ -48,7 +48,7 @@ def log_value_text(value: Column) -> Column:
 
     ``1.5``, ``100.0``, ``0.007812``, ``-0.0``; ``nan``, ``inf``, ``-inf``.
     """
-    return _non_finite_text(value, F.format_number(value, "0.0#####"))
+    return _non_finite_text(value, F.call_function("format_number", value, F.lit("0.0#####")))
 
 
 def audit_value_text(value: Column) -> Column:
@@ -58,7 +58,7 @@ def audit_value_text(value: Column) -> Column:
     is first rounded to six significant digits in decimal, so Java's ``%g``
     then prints exactly those digits.
     """
-    rounded = F.format_number(value, "0.00000E0").cast("double")
+    rounded = F.call_function("format_number", value, F.lit("0.00000E0")).cast("double")
     text = F.format_string("%g", rounded)
     text = F.regexp_replace(text, r"(\.[0-9]*[1-9])0+(e|\z)", "$1$2")
     text = F.regexp_replace(text, r"\.0+(e|\z)", "$1")
