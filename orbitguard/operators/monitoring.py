@@ -101,6 +101,11 @@ def bind_rules(series: DataFrame, rules: DataFrame) -> DataFrame:
     return lookup_join(series, dim, ["spacecraft_id", "sensor_id"], "inner")
 
 
+def base_rules_on_catalog(rules: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Base rules whose sensor is in their spacecraft's catalog: the only ones that can fire."""
+    return base_rules(rules).join(catalog.select("spacecraft_id", "sensor_id"), ["spacecraft_id", "sensor_id"], "left_semi")
+
+
 def judged_rules(resolved: DataFrame, rules: DataFrame, layout: Layout) -> DataFrame:
     """Every (known reading, base rule) pair with ``fired`` and ``streak``."""
     bound = bind_rules(timeline(resolved, layout), rules)
@@ -110,3 +115,26 @@ def judged_rules(resolved: DataFrame, rules: DataFrame, layout: Layout) -> DataF
 def base_alarms(resolved: DataFrame, rules: DataFrame, layout: Layout) -> DataFrame:
     """All threshold, step and persistence alarms."""
     return judged_rules(resolved, rules, layout).where("fired")
+
+
+def evaluate_with_state(
+    resolved: DataFrame,
+    rules: DataFrame,
+    layout: Layout,
+    series_seed: DataFrame | None = None,
+    rule_seed: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Number and judge readings that continue series already under way.
+
+    ``series_seed`` and ``rule_seed`` are the states left by the readings
+    before these (see :func:`~orbitguard.operators.series.series_state` and
+    :func:`~orbitguard.operators.series.rule_state`); without them this is the
+    plain evaluation.  Returns the timeline and the judged (reading, rule)
+    pairs.
+    """
+    from orbitguard.operators.series import evaluate_base_rules as judge
+    from orbitguard.operators.series import sensor_timeline as number
+
+    line = number(known_series(resolved, layout), layout.series_key, list(layout.order), seed=series_seed)
+    judged = judge(bind_rules(line, rules), layout.series_key, list(layout.order), seed=rule_seed)
+    return line, judged

@@ -32,6 +32,7 @@ def prefix_before(
     order: list[str],
     aggs: Mapping[str, tuple[str, Column]],
     partition_by: list[str] | None = None,
+    seed: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for each row, aggregates over the earlier rows of its ``key``.
 
@@ -42,6 +43,11 @@ def prefix_before(
     otherwise.  ``partition_by`` names the hash partitioning ``df`` already has
     (by default ``key + [chunk]``); the chunk summaries are shuffled to match
     it, so the large side is not shuffled again.
+
+    ``seed`` (optional, one row per key with a ``_seed_<name>`` column per
+    aggregate) stands for rows that came before ``df`` altogether, such as the
+    state a stream or a resumed run carries in: it is folded into what the
+    earliest chunk of each key inherits.
     """
     part = list(key) + [chunk]
     local = Window.partitionBy(*part).orderBy(*order)
@@ -77,7 +83,21 @@ def prefix_before(
             carried.append(F.max(s).over(chunks_before).alias(f"_c_{name}"))
         else:
             carried.append(F.lag(s).over(over_chunks).alias(f"_c_{name}"))
-    summary = summary.select(*part, *carried).repartition(*(partition_by or part))
+    summary = summary.select(*part, *carried)
+    if seed is not None:
+        summary = summary.join(seed, list(key), "left")
+        seeded = []
+        for name, (kind, _) in aggs.items():
+            car, sd = F.col(f"_c_{name}"), F.col(f"_seed_{name}")
+            if kind in ("count", "sum"):
+                value = F.coalesce(car, F.lit(0)) + F.coalesce(sd, F.lit(0))
+            elif kind == "max":
+                value = F.greatest(car, sd)
+            else:
+                value = F.coalesce(car, sd)
+            seeded.append(value.alias(f"_c_{name}"))
+        summary = summary.select(*part, *seeded)
+    summary = summary.repartition(*(partition_by or part))
 
     out = out.join(summary, part, "left")
     for name, (kind, _) in aggs.items():
@@ -92,12 +112,16 @@ def prefix_before(
     return out.drop("_pos")
 
 
-def sensor_timeline(known: DataFrame, series_key: list[str], order: list[str], chunk: str = "_chunk") -> DataFrame:
+def sensor_timeline(
+    known: DataFrame, series_key: list[str], order: list[str], chunk: str = "_chunk", seed: DataFrame | None = None
+) -> DataFrame:
     """Number each sensor's readings in series order and attach the previous value.
 
     ``known`` holds one row per reading with ``series_key``, ``order``, ``value``
     and ``chunk`` columns, hash partitioned by ``series_key + [chunk]``.  Adds
     ``rn`` (1-based) and ``prev_value`` (null for the first reading).
+    ``seed`` is a series state (:func:`series_state`) of readings that came
+    before these ones.
     """
     timeline = prefix_before(
         known,
@@ -105,6 +129,9 @@ def sensor_timeline(known: DataFrame, series_key: list[str], order: list[str], c
         chunk=chunk,
         order=order,
         aggs={"_before": ("count", F.lit(1)), "prev_value": ("last", F.col("value"))},
+        seed=None if seed is None else seed.select(
+            *series_key, F.col("readings").alias("_seed__before"), F.col("last_value").alias("_seed_prev_value")
+        ),
     )
     return timeline.withColumn("rn", (F.col("_before") + 1).cast("long")).drop("_before")
 
@@ -114,13 +141,15 @@ def evaluate_base_rules(
     series_key: list[str],
     order: list[str],
     chunk: str = "_chunk",
+    seed: DataFrame | None = None,
 ) -> DataFrame:
     """Judge every (reading, base rule) pair of ``bound``.
 
     ``bound`` is a :func:`sensor_timeline` joined with its sensors' base rules (columns
     rule_idx, rule_id, type, op, threshold, consecutive, priority).  Adds
     ``fired`` and, for persistence rules, ``streak``: the number of breaching
-    readings in a row ending at this one, kept per rule.
+    readings in a row ending at this one, kept per rule.  ``seed`` is a rule
+    state (:func:`rule_state`) of readings that came before these ones.
     """
     value, prev = F.col("value"), F.col("prev_value")
     op, threshold = F.col("op"), F.col("threshold")
@@ -131,6 +160,9 @@ def evaluate_base_rules(
         order=order,
         aggs={"_last_calm": ("max", F.when(~F.col("_breach"), F.col("rn")))},
         partition_by=series_key + [chunk],
+        seed=None if seed is None else seed.select(
+            *series_key, "rule_idx", F.col("last_calm").alias("_seed__last_calm")
+        ),
     )
     streak = F.when(F.col("_breach"), F.col("rn") - F.coalesce(F.col("_last_calm"), F.lit(0))).otherwise(F.lit(0))
     rtype = F.col("type")
@@ -144,4 +176,36 @@ def evaluate_base_rules(
         "*",
         fired.alias("fired"),
         F.when(rtype == "stateful", streak).cast("long").alias("streak"),
+        F.coalesce(F.col("_breach"), F.lit(False)).alias("_breach_flag"),
     ).drop("_breach", "_last_calm")
+
+
+def series_state(timeline: DataFrame, series_key: list[str], seed: DataFrame | None = None) -> DataFrame:
+    """Each sensor's state after the readings of ``timeline``: readings, last ts and value.
+
+    ``timeline`` has ``rn`` counted on top of ``seed``; sensors of ``seed``
+    without new readings keep their state.
+    """
+    last = timeline.groupBy(*series_key).agg(
+        F.max("rn").alias("readings"),
+        F.max_by(F.struct("ts", "value"), "rn").alias("_last"),
+    ).select(*series_key, "readings", F.col("_last.ts").alias("last_ts"), F.col("_last.value").alias("last_value"))
+    if seed is None:
+        return last
+    kept = seed.select(*series_key, "readings", "last_ts", "last_value").join(last, series_key, "left_anti")
+    return last.unionByName(kept)
+
+
+def rule_state(judged: DataFrame, series_key: list[str], seed: DataFrame | None = None) -> DataFrame:
+    """Each (sensor, rule)'s state: ``last_calm``, the ``rn`` of its last non-breach (0 if none).
+
+    The streak after the sensor's last reading is ``readings - last_calm``
+    when that reading breached, which is all a later run needs to go on.
+    """
+    calm = judged.groupBy(*series_key, "rule_idx").agg(
+        F.coalesce(F.max(F.when(~F.col("_breach_flag"), F.col("rn"))), F.lit(0)).cast("long").alias("last_calm")
+    )
+    if seed is None:
+        return calm
+    both = calm.unionByName(seed.select(*series_key, "rule_idx", "last_calm"))
+    return both.groupBy(*series_key, "rule_idx").agg(F.max("last_calm").alias("last_calm"))

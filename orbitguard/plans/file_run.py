@@ -49,13 +49,16 @@ class FileRun:
     """Lazily built DataFrames of the file runs over a folder's export lines."""
 
     def __init__(self, spark: SparkSession, folder: str, batch_size: int = batching.DEFAULT_BATCH_SIZE,
-                 lines: DataFrame | None = None, chunk_lines: int = mon.FILE_CHUNK_LINES):
+                 lines: DataFrame | None = None, chunk_lines: int = mon.FILE_CHUNK_LINES,
+                 catalog: DataFrame | None = None, rules: DataFrame | None = None):
         self.spark = spark
         self.folder = folder
         self.batch_size = batch_size
         self.layout = mon.file_layout(chunk_lines)
         self.chunk_lines = chunk_lines
         self._lines = lines
+        self._catalog = catalog
+        self._rules = rules
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -63,10 +66,14 @@ class FileRun:
 
     @cached_property
     def catalog(self) -> DataFrame:
+        if self._catalog is not None:
+            return self._catalog
         return cat.sensor_catalog(load(self.spark, self.folder, "sensor_yaml_lines")).persist()
 
     @cached_property
     def rules(self) -> DataFrame:
+        if self._rules is not None:
+            return self._rules
         return ru.rule_catalog(load(self.spark, self.folder, "rule_files")).persist()
 
     @cached_property
