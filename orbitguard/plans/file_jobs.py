@@ -117,6 +117,9 @@ def write_file_run(run: FileRun, out_dir: str, audit: bool = True) -> dict[str,
     spark = run.spark
     paths = {n: os.path.join(out_dir, n) for n in ("frames", "log_lines", "logs", "audit", "summary")}
     run.frames.write.mode("overwrite").parquet(paths["frames"])
+    # Every sink below starts from the written frames, so the evaluation runs
+    # once and a lost executor never sends it back to the raw lines.
+    run.frames = spark.read.parquet(paths["frames"])
     lines = run.log_lines()
     lines.write.mode("overwrite").parquet(paths["log_lines"])
     written = spark.read.parquet(paths["log_lines"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,9 @@ def number_frames(valid: DataFrame, chunk_lines: int = mon.FILE_CHUNK_LINES) ->
     across line-number chunks, so one long file is spread over many tasks.
     """
     key, order = ["source_file"], ["seq"]
-    rows = valid.withColumn("_fchunk", F.floor(F.col("seq") / chunk_lines))
+    # Both chunked passes below read this one exchange, so the lines are
+    # validated once.
+    rows = valid.withColumn("_fchunk", F.floor(F.col("seq") / chunk_lines)).repartition(*key, "_fchunk")
     with_prev = prefix_before(rows, key=key, chunk="_fchunk", order=order, aggs={"_prev_ts": ("last", F.col("ts"))})
     flagged = with_prev.withColumn(
         "_starts", (F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("ts"))).cast("int")
@@ -82,17 +85,31 @@ class FileRun:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return tm.classify_lines(self.scan)
+        """Every scanned line split and checked; kept (memory, then disk)
+        because the frame numbering, the quarantine and the counts all read it."""
+        return tm.classify_lines(self.scan).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def readings(self) -> DataFrame:
         """Valid lines with frame_no and the known flag."""
         valid = number_frames(tm.valid_lines(self.classified), self.chunk_lines)
-        return mon.resolve_sensors(valid, self.catalog).persist()
+        return mon.resolve_sensors(valid, self.catalog).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def timeline(self) -> DataFrame:
+        """Known readings numbered per file and sensor; kept (memory, then
+        disk) because rule evaluation reads it per row and per chunk summary."""
+        series = mon.known_series(self.readings, self.layout)
+        return mon.sensor_timeline(series, self.layout.series_key, list(self.layout.order)).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
 
     @cached_property
     def judged(self) -> DataFrame:
-        return mon.judged_rules(self.readings, self.rules, self.layout)
+        from orbitguard.operators.series import evaluate_base_rules
+
+        bound = mon.bind_rules(self.timeline, self.rules)
+        return evaluate_base_rules(bound, self.layout.series_key, list(self.layout.order))
 
     @cached_property
     def alarms(self) -> DataFrame:
@@ -106,6 +123,12 @@ class FileRun:
     def batches(self) -> DataFrame:
         return batching.count_batches(self.frames.select("source_file", "frame_no", "n_readings"), self.batch_size)
 
+    def close(self) -> None:
+        """Release the kept intermediates of this run."""
+        for name in ("classified", "readings", "timeline"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     def file_alarms(self) -> DataFrame:
         return self.frames.select("source_file", "frame_no", "ts", F.posexplode("ordered").alias("pos", "a")).select(
             "source_file",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,14 +73,21 @@ class TableRun:
 
     @cached_property
     def series(self) -> DataFrame:
-        """One row per known reading, partitioned by sensor and time chunk."""
-        return mon.known_series(self.resolved, self.layout)
+        """One row per known reading, partitioned by sensor and time chunk.
+
+        Kept (memory, then disk): the numbering reads it twice, once per row
+        and once per chunk summary, and would otherwise scan the readings and
+        shuffle them once for each pass.
+        """
+        return mon.known_series(self.resolved, self.layout).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def timeline(self) -> DataFrame:
         """Known readings numbered per sensor; kept (memory, then disk) because
         rule evaluation reads it twice: per row and per chunk summary."""
-        return mon.sensor_timeline(self.series, self.layout.series_key, list(self.layout.order)).persist()
+        return mon.sensor_timeline(self.series, self.layout.series_key, list(self.layout.order)).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
 
     @cached_property
     def judged(self) -> DataFrame:
@@ -94,6 +102,12 @@ class TableRun:
     def frames(self) -> DataFrame:
         return fr.frame_results(self.resolved, self.alarms, self.rules, self.layout)
 
+    def close(self) -> None:
+        """Release the kept intermediates of this run."""
+        for name in ("series", "timeline", "catalog", "rules"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     def base_alarm_rows(self, rule_type: str | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
         rows = self.alarms if rule_type is None else self.alarms.where(F.col("type") == rule_type)
         return rows.select(*ALARM_COLUMNS, *extra)

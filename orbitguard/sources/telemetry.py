@@ -30,27 +30,29 @@ def classify_lines(scan: DataFrame) -> DataFrame:
     Adds f_ts, f_sensor, f_value, f_priority (null unless the line has exactly
     four fields), value (the parsed number) and reject_reason: "malformed",
     "corrupt", "not_a_number" or null for a valid line.
+
+    Only a trailing run of CR and LF is dropped from the line, and it can only
+    touch the last field, so the line is split once as stored and the run is
+    stripped from the last field alone.  Every check then reads plain field
+    columns; when the optimizer inlines them into a pushed-down filter they
+    stay a cheap split instead of a regex per reference.
     """
-    text = F.regexp_replace(F.col("line"), r"[\r\n]+\z", "")
-    fields = F.split(text, ",", -1)
-    four = (F.length(text) > 0) & (F.size(fields) == 4)
-    parts = [F.when(four, F.get(fields, i)) for i in range(4)]
-    corrupt = F.exists(F.array(*parts), lambda f: f.isin(*CORRUPT_MARKERS))
-    value = strict_double(parts[2])
+    fields_all = F.split(F.col("line"), ",", -1)
+    last = F.regexp_replace(F.element_at(fields_all, -1), r"[\r\n]+\z", "")
+    four = F.size(fields_all) == 4
+    names = ("f_ts", "f_sensor", "f_value", "f_priority")
+    parts = [F.get(fields_all, 0), F.get(fields_all, 1), F.get(fields_all, 2), last]
+    fields = scan.select(*scan.columns, *[F.when(four, p).alias(n) for p, n in zip(parts, names)])
+    parsed = fields.select("*", strict_double(F.col("f_value")).alias("value"))
+    corrupt = F.lit(False)
+    for n in names:
+        corrupt = corrupt | F.col(n).isin(*CORRUPT_MARKERS)
     reason = (
-        F.when(~four, "malformed")
+        F.when(F.col("f_ts").isNull(), "malformed")
         .when(corrupt, "corrupt")
-        .when(value.isNull(), "not_a_number")
-    )
-    return scan.select(
-        "*",
-        parts[0].alias("f_ts"),
-        parts[1].alias("f_sensor"),
-        parts[2].alias("f_value"),
-        parts[3].alias("f_priority"),
-        value.alias("value"),
-        reason.alias("reject_reason"),
+        .when(F.col("value").isNull(), "not_a_number")
     )
+    return parsed.select("*", reason.alias("reject_reason"))
 
 
 def wellformed_rows(scan: DataFrame) -> DataFrame:
