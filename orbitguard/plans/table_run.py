@@ -26,13 +26,15 @@ class TableRun:
     """
 
     def __init__(self, spark: SparkSession, folder: str, chunk_micros: int = mon.TABLE_CHUNK_MICROS,
-                 readings: DataFrame | None = None, rules: DataFrame | None = None):
+                 readings: DataFrame | None = None, rules: DataFrame | None = None,
+                 catalog: DataFrame | None = None):
         self.spark = spark
         self.folder = folder
         self.chunk_micros = chunk_micros
         self.layout = mon.table_layout(chunk_micros)
         self._readings = readings
         self._rules = rules
+        self._catalog = catalog
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -49,6 +51,8 @@ class TableRun:
     @cached_property
     def catalog(self) -> DataFrame:
         """Sensor dimension; small, so it is kept in memory for the run's joins."""
+        if self._catalog is not None:
+            return self._catalog
         return cat.sensor_catalog(self.yaml_lines).persist()
 
     @cached_property
