@@ -11,7 +11,12 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``dim`` has at most ``max_rows`` rows (reads at most one more)."""
+    """Whether ``dim`` has at most ``max_rows`` rows (reads at most one more).
+
+    A streaming side is never broadcast by this check; it cannot be counted.
+    """
+    if dim.isStreaming:
+        return False
     return dim.limit(max_rows + 1).count() <= max_rows
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orbitguard.functions.compare import compare
 from orbitguard.operators import monitoring as mon
+from orbitguard.operators.joins import lookup_join
 from orbitguard.plans.file_jobs import write_file_run
 from orbitguard.plans.file_run import FileRun
 from orbitguard.sources import readings as rd
@@ -82,8 +83,9 @@ def run_threshold_stream(
 
     Redeliveries are dropped by streaming deduplication on reading_id, whose
     state is kept while the copy can still arrive (the lateness, on arrival
-    time).  The bound rules are a small static table joined to every
-    micro-batch.  Returns the folder of the alarm table.
+    time).  The bound rules are a static table joined to every micro-batch,
+    broadcast when its size check allows.  Returns the folder of the alarm
+    table.
     """
     out = os.path.join(root, "threshold_alarms")
     bound = mon.base_rules_on_catalog(rules, catalog).where(F.col("type") == "threshold")
@@ -94,7 +96,7 @@ def run_threshold_stream(
         .withWatermark("received_at", f"{int(lateness_seconds)} seconds")
         .dropDuplicatesWithinWatermark(["reading_id"])
     )
-    fired = stream.join(F.broadcast(bound), ["spacecraft_id", "sensor_id"]).where(
+    fired = lookup_join(stream, bound, ["spacecraft_id", "sensor_id"]).where(
         compare(F.col("value"), F.col("op"), F.col("threshold"))
     )
     query = (

@@ -167,6 +167,7 @@ def _model(series, rules, catalog):
 def test_base_rules_match_model_at_any_chunk_size(spark, chunk_micros):
     from orbitguard.plans.table_run import TableRun
 
+    # Made-up series of two sensors with NaN, infinities, repeats and out-of-order times.
     rng = np.random.default_rng(7)
     series = []
     rid = 0
@@ -221,3 +222,45 @@ def test_correlations_and_order(spark):
     ]
     second = [(r["rule_id"], r["kind"]) for r in ordered if r["ts"].second == 1]
     assert second == [("C3", "correlation"), ("C2", "correlation"), ("R10", "base")]
+
+
+def test_rule_loading_defaults_aliases_and_rejections(spark):
+    from orbitguard.sources.rules import rule_catalog, rule_file_errors
+
+    # Made-up rule files: one valid with every default and alias, and one per rejection.
+    bodies = [
+        '[{"rule_id":"A","type":"simple","sensor_id":"S"},'
+        ' {"rule_id":5,"type":"step_difference","sensor_id":null,"operator":"<=","priority":"high",'
+        '  "value":"5","consecutive_measurements":-2.9},'
+        ' {"rule_id":"P","type":"stateful","sensor_id":"S","value":true,"consecutive_measurements":4.7},'
+        ' {"rule_id":"C","type":"correlation","logic":"AND","conditions":["R1",5,null],"sub_rules":["X"]},'
+        ' {"rule_id":"D","type":"correlation","logic":"OR","sub_rules":["X","Y"]}]',
+        "[]",
+        '{"rule_id":"A"}',
+        "not json",
+        "[1]",
+        '[{"type":"threshold"}]',
+        '[{"rule_id":"A"}]',
+        '[{"rule_id":"A","type":"bogus"}]',
+        '[{"rule_id":"A","type":"threshold","priority":"High"}]',
+        '[{"rule_id":"A","type":"threshold","priority":null}]',
+        '[{"rule_id":"A","type":"threshold","operator":"=>"}]',
+        '[{"rule_id":"A","type":"threshold"},{"rule_id":"B","type":"threshold","operator":"=>"},{"type":"x"}]',
+    ]
+    rows = [(i, f"SC{i}", f"f{i}", datetime.datetime(2026, 1, 1), b) for i, b in enumerate(bodies)]
+    files = spark.createDataFrame(rows, "file_id long, spacecraft_id string, file_name string, "
+                                        "uploaded_at timestamp, body string")
+    rules = [tuple(r) for r in rule_catalog(files).orderBy("spacecraft_id", "rule_idx").collect()]
+    assert rules == [
+        ("SC0", 0, "A", "threshold", "S", ">", 0.0, "LOW", 1, "", []),
+        ("SC0", 1, "", "step_diff", "", "<=", 0.0, "HIGH", -2, "", []),
+        ("SC0", 2, "P", "stateful", "S", ">", 1.0, "LOW", 4, "", []),
+        ("SC0", 3, "C", "correlation", "", ">", 0.0, "LOW", 1, "AND", ["R1", "", ""]),
+        ("SC0", 4, "D", "correlation", "", ">", 0.0, "LOW", 1, "OR", ["X", "Y"]),
+    ]
+    errors = {r["file_id"]: (r["error"], r["element_index"]) for r in rule_file_errors(files).collect()}
+    assert errors == {
+        2: ("root_not_array", None), 3: ("invalid_json", None), 4: ("element_not_object", 0),
+        5: ("missing_rule_id", 0), 6: ("missing_type", 0), 7: ("unknown_type", 0), 8: ("unknown_priority", 0),
+        9: ("unknown_priority", 0), 10: ("unknown_operator", 0), 11: ("unknown_operator", 1),
+    }
