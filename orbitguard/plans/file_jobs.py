@@ -63,7 +63,9 @@ def write_ingest(run: FileRun, out_dir: str) -> dict[str, str]:
 
 def telemetry_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Whole CSV ingest: valid readings written, bad lines quarantined, counts reported."""
-    paths = write_ingest(FileRun(spark, folder), run_dir(spark, "telemetry_ingest"))
+    run = FileRun(spark, folder)
+    paths = write_ingest(run, run_dir(spark, "telemetry_ingest"))
+    run.close()
     return spark.read.parquet(paths["readings"])
 
 
@@ -147,5 +149,7 @@ def write_file_run(run: FileRun, out_dir: str, audit: bool = True) -> dict[str,
 
 def file_monitor_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole monitoring run per export file; returns every written log line."""
-    paths = write_file_run(FileRun(spark, folder), run_dir(spark, "file_monitor_run"))
+    run = FileRun(spark, folder)
+    paths = write_file_run(run, run_dir(spark, "file_monitor_run"))
+    run.close()
     return spark.read.parquet(paths["log_lines"])

@@ -121,11 +121,15 @@ class FileRun:
 
     @cached_property
     def batches(self) -> DataFrame:
-        return batching.count_batches(self.frames.select("source_file", "frame_no", "n_readings"), self.batch_size)
+        """Each frame's count batch: one small row per frame, kept because the
+        audit files and the run summary both need it."""
+        return batching.count_batches(
+            self.frames.select("source_file", "frame_no", "n_readings"), self.batch_size
+        ).persist(StorageLevel.MEMORY_AND_DISK)
 
     def close(self) -> None:
         """Release the kept intermediates of this run."""
-        for name in ("classified", "readings", "timeline"):
+        for name in ("classified", "readings", "timeline", "batches", "catalog", "rules"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 

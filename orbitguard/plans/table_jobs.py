@@ -331,7 +331,9 @@ def write_monitor(run: TableRun, out_dir: str) -> dict[str, str]:
 
 def monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship job: every frame's nominal snapshot or its ordered alarms."""
-    paths = write_monitor(TableRun(spark, folder), run_dir(spark, "monitor"))
+    run = TableRun(spark, folder)
+    paths = write_monitor(run, run_dir(spark, "monitor"))
+    run.close()
     return spark.read.parquet(paths["monitor"])
 
 
