@@ -264,3 +264,19 @@ def test_rule_loading_defaults_aliases_and_rejections(spark):
         5: ("missing_rule_id", 0), 6: ("missing_type", 0), 7: ("unknown_type", 0), 8: ("unknown_priority", 0),
         9: ("unknown_priority", 0), 10: ("unknown_operator", 0), 11: ("unknown_operator", 1),
     }
+
+
+@pytest.mark.parametrize("n", [0, 1, 5, 12])
+def test_chunked_count_batches_equal_one_greedy_pass(spark, n):
+    from orbitguard.operators.batching import count_batches
+
+    # Made-up frame sizes of two files, including empty-looking short files.
+    rng = np.random.default_rng(n)
+    files = {"f1": rng.integers(1, 9, 40).tolist(), "f2": rng.integers(1, 4, 7).tolist(), "f3": [3]}
+    rows = [(f, i + 1, s) for f, sizes in files.items() for i, s in enumerate(sizes)]
+    frames = spark.createDataFrame(rows, "source_file string, frame_no long, n_readings long")
+    want = {(f, i + 1, int(b)) for f, sizes in files.items()
+            for i, b in enumerate(greedy_batches(np.array(sizes), n))}
+    for chunk in (1, 3, 7, 1000):
+        got = {tuple(r) for r in count_batches(frames, n, chunk_frames=chunk).collect()}
+        assert got == want, chunk
