@@ -26,16 +26,21 @@ from orbitguard.sources import telemetry as tm
 from orbitguard.sources.tables import load
 
 
+def by_line_chunk(rows: DataFrame, chunk_lines: int = mon.FILE_CHUNK_LINES) -> DataFrame:
+    """Add ``_fchunk`` (a block of line numbers) and hash partition by (source_file, _fchunk)."""
+    return rows.withColumn("_fchunk", F.floor(F.col("seq") / chunk_lines)).repartition("source_file", "_fchunk")
+
+
 def number_frames(valid: DataFrame, chunk_lines: int = mon.FILE_CHUNK_LINES) -> DataFrame:
     """Add frame_no: 1 for a file's first valid line, +1 whenever the ts text changes.
 
     Both the previous timestamp and the running count of changes are carried
     across line-number chunks, so one long file is spread over many tasks.
+    Rows that already carry ``_fchunk`` are taken as partitioned by
+    :func:`by_line_chunk` and are not shuffled again.
     """
     key, order = ["source_file"], ["seq"]
-    # Both chunked passes below read this one exchange, so the lines are
-    # validated once.
-    rows = valid.withColumn("_fchunk", F.floor(F.col("seq") / chunk_lines)).repartition(*key, "_fchunk")
+    rows = valid if "_fchunk" in valid.columns else by_line_chunk(valid, chunk_lines)
     with_prev = prefix_before(rows, key=key, chunk="_fchunk", order=order, aggs={"_prev_ts": ("last", F.col("ts"))})
     flagged = with_prev.withColumn(
         "_starts", (F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("ts"))).cast("int")
@@ -86,13 +91,22 @@ class FileRun:
     @cached_property
     def classified(self) -> DataFrame:
         """Every scanned line split and checked; kept (memory, then disk)
-        because the frame numbering, the quarantine and the counts all read it."""
-        return tm.classify_lines(self.scan).persist(StorageLevel.MEMORY_AND_DISK)
+        because the frame numbering, the quarantine and the counts all read it.
+
+        The lines are hash partitioned by file and line block first, which is
+        the partitioning the frame numbering needs anyway, so the checks run
+        in parallel after that one shuffle and the numbering adds none.
+        """
+        return tm.classify_lines(by_line_chunk(self.scan, self.chunk_lines)).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def readings(self) -> DataFrame:
         """Valid lines with frame_no and the known flag."""
-        valid = number_frames(tm.valid_lines(self.classified), self.chunk_lines)
+        valid = self.classified.where(F.col("reject_reason").isNull()).select(
+            "source_file", "spacecraft_id", "seq", F.col("f_ts").alias("ts"), F.col("f_sensor").alias("sensor_id"),
+            "value", "_fchunk",
+        )
+        valid = number_frames(valid, self.chunk_lines)
         return mon.resolve_sensors(valid, self.catalog).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
