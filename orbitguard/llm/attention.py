@@ -46,6 +46,7 @@ class AttentionModel:
         """``follows``: natural log probability of each output (column) after each input (row)."""
         rng, size = np.random.default_rng(seed), follows.shape[0]
         self.follows = follows.astype(np.float32)
+        self.odds = np.exp(self.follows)
         shapes = {"embedding": (size, WIDTH), "place": (2 * BLOCK, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, size)}
         self.weights = {name: rng.normal(scale=0.3, size=shape).astype(np.float32) for name, shape in shapes.items()}
         self.weights["out"] *= 0
@@ -61,13 +62,26 @@ class AttentionModel:
         return x, query, key, value, shares, x[:, BLOCK:] + shares @ value
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Natural log probability of each target."""
-        hidden = self._attend(inputs, first)[-1].reshape(-1, WIDTH)
-        logits = hidden @ self.weights["out"]
-        logits += self.follows[inputs[:, BLOCK:].ravel()]
-        chosen = logits[np.arange(len(logits)), targets.ravel()]
-        np.exp(logits, out=logits)
-        return (chosen - np.log(logits.sum(axis=1))).reshape(targets.shape)
+        """Natural log probability of each target.
+
+        The same function as in training, with products of weights taken once,
+        and in place where that saves a pass over memory.
+        """
+        w, n = self.weights, len(inputs)
+        x = w["embedding"][inputs] + w["place"]
+        own = x[:, BLOCK:].reshape(-1, WIDTH)
+        asked = own @ (w["query"] @ w["key"].T / np.float32(np.sqrt(WIDTH)))
+        shares = asked.reshape(n, BLOCK, WIDTH) @ x.transpose(0, 2, 1)
+        shares += MASK
+        shares[first, :, :BLOCK] = -np.inf
+        shares -= shares.max(axis=2, keepdims=True)
+        np.exp(shares, out=shares)
+        context = (shares @ x).reshape(-1, WIDTH) / (shares.reshape(-1, 2 * BLOCK) @ np.ones((2 * BLOCK, 1), np.float32))
+        added = (own + context @ w["value"]) @ w["out"]
+        last, rows = inputs[:, BLOCK:].ravel(), np.arange(len(added))
+        chosen = added[rows, targets.ravel()] + self.follows[last, targets.ravel()]
+        np.exp(added, out=added)
+        return (chosen - np.log(np.einsum("ij,ij->i", added, self.odds[last]))).reshape(targets.shape)
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarray, first: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """The mean loss in nats and its derivatives."""

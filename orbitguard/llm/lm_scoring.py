@@ -4,7 +4,8 @@ Every text is its words, A-Z lower-cased, and one end.  The base model is the
 smoothed frequency of words in the training texts.  The other is a causal
 self-attention model over subwords (:mod:`.attention`).  Word counts come from
 all training texts; the model's output frequencies and its subword pairs come
-from these counts, and its attention layer is fitted on a bounded sample.
+from these counts, and its attention layer is fitted on a bounded sample.  It
+is mixed with the frequencies of common words.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from orbitguard.llm.words import spaced_words
 
 END = b" "  # counted like a word; no word is white space
 OUTPUTS = 256  # subwords with an output of their own, and the one that the others share
+COMMON_WEIGHT = 0.3  # of the common words' frequencies in the model
 SAMPLE_TEXTS = 600  # texts that the attention layer is fitted on, about
 COMMON_SHARE = 1_000_000  # words that make up more than 1/COMMON_SHARE of all tokens are common; there are fewer than that
 
@@ -78,10 +80,9 @@ def _subword_counts(tokenizer: str) -> Callable:
             for at in range(0, batch.num_rows, 20_000):
                 some = batch.slice(at, 20_000)
                 words = some["word"].to_pylist()
-                coded = [encoder.encode_words([w]) for w in words] if len(words) < 50 else _coded_apart(encoder, words)
+                ids, sizes = encoder.encode_words(words)
                 amounts = some["n"].to_numpy()
-                sizes = np.array([len(c) for c in coded])
-                ids, weight = np.concatenate(coded).astype(np.int64), np.repeat(amounts, sizes)
+                ids, weight = ids.astype(np.int64), np.repeat(amounts, sizes)
                 begins = np.zeros(len(ids), bool)
                 begins[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
                 # A pair is (subword before + 1) * 2**32 + subword; 0 stands for the word's edge.
@@ -97,11 +98,6 @@ def _subword_counts(tokenizer: str) -> Callable:
     return count
 
 
-def _coded_apart(encoder, words: list[bytes]) -> list[np.ndarray]:
-    encoder.encode_words(words)  # one call for all new words
-    return [encoder.encode_words([w]) for w in words]
-
-
 def fit_corpus(training: DataFrame, folder: str, tokenizer: str, sample_texts: int = SAMPLE_TEXTS) -> tuple[CorpusModel, DataFrame]:
     """The models of the training texts (columns ``id`` and binary ``text``), and their word counts."""
     words = saved(training.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), folder, "words")
@@ -130,7 +126,7 @@ def fit_corpus(training: DataFrame, folder: str, tokenizer: str, sample_texts: i
     model = AttentionModel(follows)
     some = training.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) < (1 << 30) * min(1.0, sample_texts / max(1, texts)))
     samples = some.select("text").toArrow()["text"].to_pylist()
-    model.train([outputs[encoder.encode_words(spaced_words(t))] for t in samples], OUTPUTS - 1)
+    model.train([outputs[encoder.encode_words(spaced_words(t))[0]] for t in samples], OUTPUTS - 1)
     return CorpusModel(int(totals.tokens), int(totals.distinct), logs, tokenizer, outputs, within, model), words
 
 
@@ -222,29 +218,40 @@ def _scorer(shared) -> Callable:
                 some = batch.slice(at, 200)
                 texts = [text.as_py() or b"" for text in some["text"]]
                 tokens = [[*spaced_words(t), END] for t in texts]
-                logs = [[common[w] for w in own if w in common] for own in tokens]
-                rare = [len({w for w in own if w not in common}) for own in tokens]
-                ids = [encoder.encode_words(own[:-1]) for own in tokens]
+                rare = [len(set(own).difference(common)) for own in tokens]
+                logs = [np.fromiter((common.get(w, -np.inf) for w in own), np.float64, len(own)) for own in tokens]
+                found = [np.isfinite(own) for own in logs]
                 yield pa.RecordBatch.from_pydict({
                     "id": some["id"],
                     "text_key": pa.array(np.array([xxhash.xxh3_64_intdigest(t) for t in texts], np.uint64).view(np.int64)),
                     "n_tokens": pa.array([len(own) for own in tokens], pa.int64()),
-                    "n_common": pa.array([len(own) for own in logs], pa.int64()),
-                    "common_log": pa.array([math.fsum(own) for own in logs], pa.float64()),
+                    "n_common": pa.array([int(own.sum()) for own in found], pa.int64()),
+                    "common_log": pa.array([math.fsum(own[f]) for own, f in zip(logs, found, strict=True)], pa.float64()),
                     "rare": pa.array(rare, pa.int64()),
-                    "score": pa.array(text_scores(model, ids)),
+                    "score": pa.array(text_scores(model, [encoder.encode_words(own[:-1]) for own in tokens], logs)),
                 })
 
     return score
 
 
-def text_scores(model: CorpusModel, texts: list[np.ndarray]) -> np.ndarray:
-    """log10 probability of each text of subword ids, with its end."""
-    inputs, targets, valid, first, starts = windows([model.outputs[t] for t in texts], model.end)
-    sums = np.empty(len(inputs))
+def text_scores(model: CorpusModel, texts: list[tuple[np.ndarray, np.ndarray]], common_logs: list[np.ndarray]) -> np.ndarray:
+    """log10 probability of each text, given its subword ids, the sizes of its words, and its common words' logs.
+
+    A word's probability under the attention model is that of its subwords.
+    The rest of the weight goes to the common words by their frequency, which
+    subwords do not remember.
+    """
+    inputs, targets, valid, first, _ = windows([model.outputs[ids] for ids, _ in texts], model.end)
+    found = np.empty(targets.shape)
     for at in range(0, len(inputs), 64):
         span = slice(at, at + 64)
-        found = model.attention.log_probabilities(inputs[span], targets[span], first[span])
-        sums[span] = np.where(valid[span], found, 0).sum(axis=1, dtype=np.float64)
-    shared = np.array([model.within[t].sum() for t in texts])
-    return np.add.reduceat(sums, starts) / math.log(10) + shared
+        found[span] = model.attention.log_probabilities(inputs[span], targets[span], first[span])
+    each = found[valid] / math.log(10) + np.concatenate([x for ids, _ in texts for x in (model.within[ids], (0.0,))])
+    sizes = np.concatenate([x for _, own in texts for x in (own, (1,))])
+    ends = np.cumsum(sizes)
+    sums = np.concatenate([[0], np.cumsum(each)])
+    words = sums[ends] - sums[ends - sizes]
+    frequency = np.concatenate(common_logs) - math.log10(model.tokens + model.distinct + 1)
+    mixed = np.logaddexp(words * math.log(10) + math.log(1 - COMMON_WEIGHT), frequency * math.log(10) + math.log(COMMON_WEIGHT)) / math.log(10)
+    counts = np.array([len(own) for own in common_logs])
+    return np.add.reduceat(mixed, np.cumsum(counts) - counts)

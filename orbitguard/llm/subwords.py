@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from itertools import islice
 
 import numpy as np
 
@@ -22,42 +23,54 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class SubwordEncoder:
     """Encodes texts and remembers the ids of recent pieces, since most words come again.
 
-    ``dtype`` is the narrowest unsigned type that holds every id.  At most
-    ``limit`` pieces are remembered, and only those of up to 64 characters.
+    ``dtype`` is the narrowest unsigned type that holds every id.  About
+    ``limit`` pieces are remembered.
     """
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of an executor share its cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.limit = limit
+        plain = (k for k, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip or t.single_word))
+        self.mark = min(plain, default=None)  # a special token: texts on both sides of it are encoded apart
         self.known: dict[str | bytes, bytes] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one whole text; none for a null or empty text."""
         return self._joined(PIECE.findall(text or ""))
 
-    def encode_words(self, words: list[bytes]) -> np.ndarray:
-        """The ids of UTF-8 words, each behind a space."""
-        return self._joined(words)
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of UTF-8 words, each behind a space, and how many each has."""
+        ids = self._joined(words)
+        sizes = np.fromiter(map(len, map(self.known.__getitem__, words)), np.int64, len(words))
+        return ids, sizes // self.dtype.itemsize
 
     def _joined(self, pieces: list[str] | list[bytes]) -> np.ndarray:
         known = self.known
+        if len(known) > self.limit:  # the pieces seen first are the most common ones, more or less
+            for p in list(islice(reversed(known), self.limit // 4)):
+                del known[p]
         new = list(set(pieces).difference(known))
         if new:
-            if len(known) + len(new) > self.limit:
-                known.clear()
-                new = list(set(pieces))
             texts = [p if isinstance(p, str) else " " + p.decode() for p in new]
-            coded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-            known.update((p, np.array(e.ids, self.dtype).tobytes()) for p, e in zip(new, coded, strict=True))
-        ids = np.frombuffer(b"".join([known[p] for p in pieces]), self.dtype)
-        for p in new:
-            if len(p) > 64:
-                del known[p]
-        return ids
+            known.update(zip(new, self._coded(texts), strict=True))
+        return np.frombuffer(b"".join(map(known.__getitem__, pieces)), self.dtype)
+
+    def _coded(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as bytes.  One call for all is cheaper than a batch of short texts."""
+        if self.mark is not None:
+            joined = self.tokenizer.id_to_token(self.mark).join(texts)
+            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, self.dtype)
+            marks = np.flatnonzero(ids == self.mark) * self.dtype.itemsize
+            if len(marks) == len(texts) - 1:  # else a text holds the mark itself
+                data = ids.tobytes()
+                starts, ends = [0, *(marks + self.dtype.itemsize).tolist()], [*marks.tolist(), len(data)]
+                return [data[a:b] for a, b in zip(starts, ends, strict=True)]
+        coded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        return [np.array(e.ids, self.dtype).tobytes() for e in coded]
 
 
 @functools.lru_cache(maxsize=2)

@@ -38,7 +38,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     empty table gives a manifest without parts.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    ordered = rows.repartitionByRange("id", "text").sortWithinPartitions("id", "text")
+    ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
     written = ordered.mapInArrow(_writer(folder, tokenizer, end_id), "part int, docs long, ids long, type string").collect()
     parts, base = [], 0
     for row in sorted(written):
