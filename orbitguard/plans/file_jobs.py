@@ -65,7 +65,6 @@ def telemetry_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Whole CSV ingest: valid readings written, bad lines quarantined, counts reported."""
     run = FileRun(spark, folder)
     paths = write_ingest(run, run_dir(spark, "telemetry_ingest"))
-    run.close()
     return spark.read.parquet(paths["readings"])
 
 
@@ -151,5 +150,4 @@ def file_monitor_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole monitoring run per export file; returns every written log line."""
     run = FileRun(spark, folder)
     paths = write_file_run(run, run_dir(spark, "file_monitor_run"))
-    run.close()
     return spark.read.parquet(paths["log_lines"])

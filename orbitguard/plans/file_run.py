@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from orbitguard.operators import frames as fr
 from orbitguard.operators import monitoring as mon
 from orbitguard.operators.series import prefix_before
 from orbitguard.sinks import logs
+from orbitguard.session import kept
 from orbitguard.sources import catalog as cat
 from orbitguard.sources import rules as ru
 from orbitguard.sources import telemetry as tm
@@ -76,13 +76,13 @@ class FileRun:
     def catalog(self) -> DataFrame:
         if self._catalog is not None:
             return self._catalog
-        return cat.sensor_catalog(load(self.spark, self.folder, "sensor_yaml_lines")).persist()
+        return kept(cat.sensor_catalog(load(self.spark, self.folder, "sensor_yaml_lines")), "catalog")
 
     @cached_property
     def rules(self) -> DataFrame:
         if self._rules is not None:
             return self._rules
-        return ru.rule_catalog(load(self.spark, self.folder, "rule_files")).persist()
+        return kept(ru.rule_catalog(load(self.spark, self.folder, "rule_files")), "rules")
 
     @cached_property
     def scan(self) -> DataFrame:
@@ -90,14 +90,14 @@ class FileRun:
 
     @cached_property
     def classified(self) -> DataFrame:
-        """Every scanned line split and checked; kept (memory, then disk)
+        """Every scanned line split and checked; written once
         because the frame numbering, the quarantine and the counts all read it.
 
         The lines are hash partitioned by file and line block first, which is
         the partitioning the frame numbering needs anyway, so the checks run
         in parallel after that one shuffle and the numbering adds none.
         """
-        return tm.classify_lines(by_line_chunk(self.scan, self.chunk_lines)).persist(StorageLevel.MEMORY_AND_DISK)
+        return kept(tm.classify_lines(by_line_chunk(self.scan, self.chunk_lines)), "lines")
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -107,16 +107,13 @@ class FileRun:
             "value", "_fchunk",
         )
         valid = number_frames(valid, self.chunk_lines)
-        return mon.resolve_sensors(valid, self.catalog).persist(StorageLevel.MEMORY_AND_DISK)
+        return kept(mon.resolve_sensors(valid, self.catalog), "readings")
 
     @cached_property
     def timeline(self) -> DataFrame:
-        """Known readings numbered per file and sensor; kept (memory, then
-        disk) because rule evaluation reads it per row and per chunk summary."""
+        """Known readings numbered per file and sensor; written once because rule evaluation reads it per row and per chunk summary."""
         series = mon.known_series(self.readings, self.layout)
-        return mon.sensor_timeline(series, self.layout.series_key, list(self.layout.order)).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        return kept(mon.sensor_timeline(series, self.layout.series_key, list(self.layout.order)), "timeline")
 
     @cached_property
     def judged(self) -> DataFrame:
@@ -137,15 +134,8 @@ class FileRun:
     def batches(self) -> DataFrame:
         """Each frame's count batch: one small row per frame, kept because the
         audit files and the run summary both need it."""
-        return batching.count_batches(
-            self.frames.select("source_file", "frame_no", "n_readings"), self.batch_size
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def close(self) -> None:
-        """Release the kept intermediates of this run."""
-        for name in ("classified", "readings", "timeline", "batches", "catalog", "rules"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
+        frames = self.frames.select("source_file", "frame_no", "n_readings")
+        return kept(batching.count_batches(frames, self.batch_size), "batches")
 
     def file_alarms(self) -> DataFrame:
         return self.frames.select("source_file", "frame_no", "ts", F.posexplode("ordered").alias("pos", "a")).select(

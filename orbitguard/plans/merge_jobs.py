@@ -56,7 +56,6 @@ def build_alarm_table(spark: SparkSession, readings: DataFrame, folder: str, pat
     """Write base alarms over ``readings`` as the stored table at ``path``."""
     run = TableRun(spark, folder, readings=readings)
     _alarms(run).withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(path)
-    run.close()
 
 
 def merge_alarm_table(spark: SparkSession, readings: DataFrame, changed: DataFrame, folder: str, path: str,
@@ -110,7 +109,6 @@ def merge_alarm_table(spark: SparkSession, readings: DataFrame, changed: DataFra
         .partitionBy("bucket")
         .parquet(path)
     )
-    run.close()
     sensors.unpersist()
     return spark.read.parquet(os.path.join(work, "merge_counts"))
 

@@ -129,15 +129,15 @@ def run_part(
 
 def resume_file_run(spark: SparkSession, folder: str) -> DataFrame:
     """Stop every file run after half its lines, resume from the saved state, and return all log lines."""
-    from orbitguard.session import run_dir
+    from orbitguard.session import kept, run_dir
     from orbitguard.sources import catalog as cat
     from orbitguard.sources import rules as ru
     from orbitguard.sources.tables import load
 
     root = run_dir(spark, "resume_file_run")
     lines = load(spark, folder, "telemetry_lines")
-    catalog = cat.sensor_catalog(load(spark, folder, "sensor_yaml_lines")).persist()
-    rules = ru.rule_catalog(load(spark, folder, "rule_files")).persist()
+    catalog = kept(cat.sensor_catalog(load(spark, folder, "sensor_yaml_lines")), "catalog")
+    rules = kept(ru.rule_catalog(load(spark, folder, "rule_files")), "rules")
     sizes = lines.groupBy("source_file").agg(F.floor(F.count("*") / 2).alias("_stop"))
     marked = lookup_join(lines, sizes, ["source_file"])
     first = marked.where(F.col("line_no") <= F.col("_stop")).drop("_stop")

@@ -333,7 +333,6 @@ def monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship job: every frame's nominal snapshot or its ordered alarms."""
     run = TableRun(spark, folder)
     paths = write_monitor(run, run_dir(spark, "monitor"))
-    run.close()
     return spark.read.parquet(paths["monitor"])
 
 
@@ -500,7 +499,7 @@ def fleet_health_daily(spark: SparkSession, folder: str) -> DataFrame:
     frames = TableRun(spark, folder).frames
 
     def of(p: str):
-        return F.sum(F.coalesce(F.size(F.filter("ordered", lambda a: a["priority"] == p)), F.lit(0))).cast("long")
+        return F.sum(F.when(F.col("ordered").isNull(), 0).otherwise(F.size(F.filter("ordered", lambda a: a["priority"] == p)))).cast("long")
 
     return frames.groupBy("spacecraft_id", day_of(F.col("ts")).alias("day")).agg(
         F.count("*").alias("frames"),

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitguard.operators import frames as fr
 from orbitguard.operators import monitoring as mon
+from orbitguard.session import kept
 from orbitguard.sources import catalog as cat
 from orbitguard.sources import readings as rd
 from orbitguard.sources import rules as ru
@@ -21,8 +21,8 @@ ALARM_COLUMNS = ("spacecraft_id", "ts", "reading_id", "sensor_id", "value", "rul
 class TableRun:
     """Lazily built DataFrames of a monitoring run over the readings table.
 
-    Nothing runs until a result is collected or written; each property is the
-    plan of one stage, reused by the jobs that need it.
+    Each property is one stage, reused by the jobs that need it.  Stages that
+    are read several times are written to the run's own folder when first used.
     """
 
     def __init__(self, spark: SparkSession, folder: str, chunk_micros: int = mon.TABLE_CHUNK_MICROS,
@@ -50,16 +50,16 @@ class TableRun:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        """Sensor dimension; small, so it is kept in memory for the run's joins."""
+        """Sensor dimension; small, so it is written once for the run's joins."""
         if self._catalog is not None:
             return self._catalog
-        return cat.sensor_catalog(self.yaml_lines).persist()
+        return kept(cat.sensor_catalog(self.yaml_lines), "catalog")
 
     @cached_property
     def rules(self) -> DataFrame:
-        """Rule dimension; small, so it is kept in memory for the run's joins."""
+        """Rule dimension; small, so it is written once for the run's joins."""
         rules = self._rules if self._rules is not None else ru.rule_catalog(self.rule_files)
-        return rules.persist()
+        return kept(rules, "rules")
 
     @cached_property
     def deliveries(self) -> DataFrame:
@@ -79,19 +79,17 @@ class TableRun:
     def series(self) -> DataFrame:
         """One row per known reading, partitioned by sensor and time chunk.
 
-        Kept (memory, then disk): the numbering reads it twice, once per row
+        Written once: the numbering reads it twice, once per row
         and once per chunk summary, and would otherwise scan the readings and
         shuffle them once for each pass.
         """
-        return mon.known_series(self.resolved, self.layout).persist(StorageLevel.MEMORY_AND_DISK)
+        return kept(mon.known_series(self.resolved, self.layout), "series")
 
     @cached_property
     def timeline(self) -> DataFrame:
-        """Known readings numbered per sensor; kept (memory, then disk) because
+        """Known readings numbered per sensor; written once because
         rule evaluation reads it twice: per row and per chunk summary."""
-        return mon.sensor_timeline(self.series, self.layout.series_key, list(self.layout.order)).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        return kept(mon.sensor_timeline(self.series, self.layout.series_key, list(self.layout.order)), "timeline")
 
     @cached_property
     def judged(self) -> DataFrame:
@@ -106,12 +104,6 @@ class TableRun:
     def frames(self) -> DataFrame:
         return fr.frame_results(self.resolved, self.alarms, self.rules, self.layout)
 
-    def close(self) -> None:
-        """Release the kept intermediates of this run."""
-        for name in ("series", "timeline", "catalog", "rules"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
-
     def base_alarm_rows(self, rule_type: str | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
         rows = self.alarms if rule_type is None else self.alarms.where(F.col("type") == rule_type)
         return rows.select(*ALARM_COLUMNS, *extra)

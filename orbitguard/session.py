@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "orbitguard") -> SparkSession:
@@ -44,6 +44,18 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new run folder and return the written table.
+
+    A table that several passes read is computed once this way.  Unlike cached
+    data, no other run can match it by its plan, so a later run over the same
+    landing folder sees what has landed since.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the work folder for one run of ``job``."""
     return os.path.join(work_dir(spark), f"{job}-{uuid.uuid4().hex[:12]}")

@@ -10,7 +10,9 @@ never processes a file twice.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,82 +73,93 @@ def run_release(
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     _await(writer.start(), processing_time)
     if drain:
-        release.drain(release.next_batch_id())
+        release.drain()
     return release
 
 
+def _append(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows, replacing those of an earlier attempt at it."""
+    keys = ["received_day", "batch_id"] if "received_day" in rows.columns else ["batch_id"]
+    stored = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+
+
+def _append_new(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append the readings that ``path`` does not hold from an earlier micro-batch, however late they are.
+
+    Copies of a reading share its arrival time, so only the days on which the
+    micro-batch's rows arrived are looked up.
+    """
+    spark = rows.sparkSession
+    spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(f"{path}_schema")
+    fresh = rows.dropDuplicates(["reading_id"]).withColumn("received_day", F.coalesce(F.to_date("received_at").cast("string"), F.lit("none")))
+    days = [r.received_day for r in fresh.select("received_day").distinct().collect()]
+    try:
+        stored = spark.read.schema("reading_id long, received_day string, batch_id long").parquet(path)
+        earlier = stored.where((F.col("batch_id") < batch_id) & F.col("received_day").isin(days))
+        fresh = fresh.join(earlier.select("reading_id"), "reading_id", "left_anti")
+    except AnalysisException:
+        pass  # nothing has been stored yet
+    _append(fresh, path, batch_id)
+
+
+def appended_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The readings that a stream has appended to ``path``; none if it had none to append."""
+    schema = spark.read.parquet(f"{path}_schema").schema
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def run_threshold_stream(
-    spark: SparkSession, landing: str, root: str, catalog: DataFrame, rules: DataFrame,
-    lateness_seconds: float = DEFAULT_LATENESS_SECONDS, files_per_trigger: int = 1,
+    spark: SparkSession, landing: str, root: str, catalog: DataFrame, rules: DataFrame, files_per_trigger: int = 1,
 ) -> str:
     """Judge each reading against its sensor's threshold rules as it arrives.
 
-    Redeliveries are dropped by streaming deduplication on reading_id, whose
-    state is kept while the copy can still arrive (the lateness, on arrival
-    time).  The bound rules are a static table joined to every micro-batch,
-    broadcast when its size check allows.  Returns the folder of the alarm
-    table.
+    Redeliveries are judged once, and readings count however late they arrive.
+    The bound rules are joined to every micro-batch, broadcast when their size
+    allows.  Returns the folder of the alarm table, for :func:`appended_rows`.
     """
-    out = os.path.join(root, "threshold_alarms")
+    out, accepted = os.path.join(root, "threshold_alarms"), os.path.join(root, "accepted")
     bound = mon.base_rules_on_catalog(rules, catalog).where(F.col("type") == "threshold")
-    stream = (
-        _readings_stream(spark, landing, files_per_trigger)
-        .where(rd.null_reason().isNull())
-        .select(*rd.CLEAN_COLUMNS)
-        .withWatermark("received_at", f"{int(lateness_seconds)} seconds")
-        .dropDuplicatesWithinWatermark(["reading_id"])
-    )
-    fired = lookup_join(stream, bound, ["spacecraft_id", "sensor_id"]).where(
-        compare(F.col("value"), F.col("op"), F.col("threshold"))
-    )
-    query = (
-        fired.select("spacecraft_id", "ts", "reading_id", "sensor_id", "value", "rule_idx", "rule_id", "priority")
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", _checkpoint(root))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _append_new(batch.where(rd.null_reason().isNull()).select(*rd.CLEAN_COLUMNS), accepted, batch_id)
+        stored = spark.read.schema(f"{READINGS_SCHEMA}, batch_id long").parquet(accepted)
+        fresh = stored.where(F.col("batch_id") == batch_id).select(*rd.CLEAN_COLUMNS)
+        fired = lookup_join(fresh, bound, ["spacecraft_id", "sensor_id"]).where(compare(F.col("value"), F.col("op"), F.col("threshold")))
+        alarms = fired.select("spacecraft_id", "ts", "reading_id", "sensor_id", "value", "rule_idx", "rule_id", "priority")
+        spark.createDataFrame([], alarms.schema).write.mode("ignore").parquet(f"{out}_schema")
+        _append(alarms, out, batch_id)
+
+    _run_batches(_readings_stream(spark, landing, files_per_trigger), write, root)
     return out
 
 
-def run_dedup_stream(
-    spark: SparkSession, landing: str, root: str, lateness_seconds: float = DEFAULT_LATENESS_SECONDS,
-    files_per_trigger: int = 1,
-) -> dict[str, str]:
+def run_dedup_stream(spark: SparkSession, landing: str, root: str, files_per_trigger: int = 1) -> dict[str, str]:
     """Append clean, deduplicated readings to the clean table; quarantine null rows.
 
-    Returns the folders of the clean table and the quarantine.
+    Returns the folders of both, for :func:`appended_rows`.
     """
     paths = {"clean": os.path.join(root, "clean_readings"), "quarantine": os.path.join(root, "quarantine")}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reason", rd.null_reason()).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        tagged.persist()
-        for name, rows in (
-            ("clean", tagged.where(F.col("reason").isNull()).select(*rd.CLEAN_COLUMNS, "batch_id")),
-            ("quarantine", tagged.where(F.col("reason").isNotNull()).select(*rd.CLEAN_COLUMNS, "priority", "reason",
-                                                                            "batch_id")),
-        ):
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-                paths[name]
-            )
-        tagged.unpersist()
+        tagged = batch.withColumn("reason", rd.null_reason())
+        _append_new(tagged.where(F.col("reason").isNull()).select(*rd.CLEAN_COLUMNS), paths["clean"], batch_id)
+        broken = tagged.where(F.col("reason").isNotNull()).select(*rd.CLEAN_COLUMNS, "priority", "reason")
+        _append_new(broken, paths["quarantine"], batch_id)
 
-    query = (
-        _readings_stream(spark, landing, files_per_trigger)
-        .withWatermark("received_at", f"{int(lateness_seconds)} seconds")
-        .dropDuplicatesWithinWatermark(["reading_id"])
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", _checkpoint(root))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _run_batches(_readings_stream(spark, landing, files_per_trigger), write, root)
     return paths
 
 
+def _run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], root: str) -> None:
+    """Process all landed files with ``write`` and stop."""
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", _checkpoint(root))
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def _lines_stream(spark: SparkSession, landing: str, files_per_trigger: int) -> DataFrame:
     return spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same, duck_rows, spark_rows
-from conftest import data_dir
+from folders import data_dir
 
 from orbitguard.plans import config_jobs, config_sql, file_jobs, file_sql
 

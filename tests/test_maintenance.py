@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from compare import assert_same, spark_rows
-from conftest import data_dir
+from folders import data_dir
 
 from orbitguard.plans import diff_jobs, file_jobs, merge_jobs, resume, table_jobs
 from orbitguard.sources import rules as ru

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from conftest import data_dir
+from folders import data_dir
 
 from orbitguard.plans.file_run import FileRun
 from orbitguard.plans.table_run import TableRun

@@ -127,8 +127,51 @@ def test_threshold_and_dedup_streams(spark, tmp_path):
     out = jobs.run_threshold_stream(spark, landing, str(tmp_path / "t"), catalog, rules)
     batch = TableRun(spark, "unused", readings=spark.createDataFrame(rows, READINGS), rules=rules, catalog=catalog)
     want = batch.alarms.where("type = 'threshold'").select(*ALARM_COLUMNS)
-    assert_same(spark_rows(spark.read.parquet(out).select(*ALARM_COLUMNS)), spark_rows(want), "threshold")
+    assert_same(spark_rows(jobs.appended_rows(spark, out).select(*ALARM_COLUMNS)), spark_rows(want), "threshold")
     paths = jobs.run_dedup_stream(spark, landing, str(tmp_path / "d"))
-    clean = spark.read.parquet(paths["clean"]).drop("batch_id")
+    clean = jobs.appended_rows(spark, paths["clean"])
     assert_same(spark_rows(clean), spark_rows(batch.clean), "clean")
     assert os.path.isdir(paths["quarantine"])
+
+
+def test_streams_can_go_on_after_a_drain(spark, tmp_path):
+    rows = _rows(seed=11)
+    catalog, rules = _config(spark)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "run")
+    half = len(rows) // 2
+    _land(spark, rows[:half], landing, 1)
+    jobs.run_release(spark, landing, root, catalog, rules)
+    _land(spark, rows[half:], landing, 1)
+    batch = TableRun(spark, "unused", readings=spark.createDataFrame(rows, READINGS), rules=rules, catalog=catalog)
+    want = spark_rows(batch.alarms.select(*ALARM_COLUMNS))
+    frames = batch.frames.count()
+    for _ in range(2):  # the second of these calls finds nothing new
+        release = jobs.run_release(spark, landing, root, catalog, rules)
+        assert release.result("monitor").count() == frames
+        assert_same(spark_rows(release.result("alarms").select(*ALARM_COLUMNS)), want, "alarms")
+
+
+def test_readings_that_arrive_weeks_late_are_kept(spark, tmp_path):
+    start = datetime.datetime(2026, 3, 2)
+    old = start - datetime.timedelta(days=60)
+    landing = str(tmp_path / "landing")
+    _land(spark, [(1, "SC1", "A", start, 5.0, "LOW", start)], landing, 1)
+    _land(spark, [(2, "SC1", "A", start, 1.0, "LOW", start)], landing, 1)
+    _land(spark, [(3, "SC1", "A", old, 5.0, "LOW", old), (1, "SC1", "A", start, 5.0, "LOW", start)], landing, 1)
+    paths = jobs.run_dedup_stream(spark, landing, str(tmp_path / "d"))
+    assert sorted(r.reading_id for r in jobs.appended_rows(spark, paths["clean"]).collect()) == [1, 2, 3]
+    assert jobs.appended_rows(spark, paths["quarantine"]).count() == 0
+    out = jobs.run_threshold_stream(spark, landing, str(tmp_path / "t"), *_config(spark))
+    assert sorted(r.reading_id for r in jobs.appended_rows(spark, out).collect()) == [1, 3]
+
+
+def test_a_later_run_sees_readings_that_landed_since(spark, tmp_path):
+    rows = _rows(seed=13)
+    catalog, rules = _config(spark)
+    landing = str(tmp_path / "landing")
+    _land(spark, rows[: len(rows) // 2], landing, 1)
+    TableRun(spark, "unused", readings=spark.read.parquet(landing), rules=rules, catalog=catalog).alarms.count()
+    _land(spark, rows[len(rows) // 2 :], landing, 1)
+    again = TableRun(spark, "unused", readings=spark.read.parquet(landing), rules=rules, catalog=catalog)
+    whole = TableRun(spark, "unused", readings=spark.createDataFrame(rows, READINGS), rules=rules, catalog=catalog)
+    assert again.alarms.count() == whole.alarms.count()
