@@ -72,9 +72,9 @@ class AttentionModel:
         own = x[:, BLOCK:].reshape(-1, WIDTH)
         asked = own @ (w["query"] @ w["key"].T / np.float32(np.sqrt(WIDTH)))
         shares = asked.reshape(n, BLOCK, WIDTH) @ x.transpose(0, 2, 1)
+        np.clip(shares, -60, 60, out=shares)  # no share or sum of them leaves the range of floats then
         shares += MASK
         shares[first, :, :BLOCK] = -np.inf
-        shares -= shares.max(axis=2, keepdims=True)
         np.exp(shares, out=shares)
         context = (shares @ x).reshape(-1, WIDTH) / (shares.reshape(-1, 2 * BLOCK) @ np.ones((2 * BLOCK, 1), np.float32))
         added = (own + context @ w["value"]) @ w["out"]

@@ -27,7 +27,7 @@ from orbitguard.llm.subwords import encoder_of
 from orbitguard.llm.words import spaced_words
 
 END = b" "  # counted like a word; no word is white space
-OUTPUTS = 256  # subwords with an output of their own, and the one that the others share
+OUTPUTS = 128  # subwords with an output of their own, and the one that the others share
 COMMON_WEIGHT = 0.3  # of the common words' frequencies in the model
 SAMPLE_TEXTS = 600  # texts that the attention layer is fitted on, about
 COMMON_SHARE = 1_000_000  # words that make up more than 1/COMMON_SHARE of all tokens are common; there are fewer than that

@@ -171,9 +171,11 @@ def similar_groups(docs: DataFrame, folder: str, words: int = 5, percent: int =
 
     postings = saved(texts.mapInArrow(_prefixes(words, percent, sketch), "ngram long, key long, place long"), folder, "postings")
     # n-grams that the prefixes of several classes share; of those with the same classes, one is enough.
-    lists = postings.distinct().groupBy("ngram").agg(F.min("key").alias("pivot"), F.max("key").alias("last"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("who"))
-    lists = lists.where("pivot < last").groupBy("pivot", "last", "n", "who").agg(F.min("ngram").alias("ngram")).select("ngram", "pivot")
-    shared = postings.join(lists, "ngram").distinct().join(classes.drop("id"), "key")
+    # Copies of a document weigh alike in all its n-grams, so they need not be removed first.
+    who = F.sum(F.shiftrightunsigned(F.xxhash64("key"), 30)).alias("who")
+    lists = postings.groupBy("ngram").agg(F.min("key").alias("pivot"), F.max("key").alias("last"), who).where("pivot < last")
+    lists = saved(lists.groupBy("pivot", "last", "who").agg(F.min("ngram").alias("ngram")).select("ngram", "pivot"), folder, "lists")
+    shared = lookup_join(postings, lists, ["ngram"]).distinct().join(classes.drop("id"), "key")
     shared = saved(shared, folder, "shared")
 
     a, b = shared.where("key = pivot").alias("a"), shared.where("key > pivot").alias("b")
