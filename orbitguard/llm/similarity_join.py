@@ -10,7 +10,8 @@ Equal sets are therefore one class from the start.  Then one member of each
 n-gram's documents, the pivot, is compared with the others; and only documents
 that this leaves in different components are compared with each other.  No link
 between components can be missed, since every candidate pair is either tested
-or already connected.
+or already connected.  Near copies share many n-grams: each one knows the few
+before it in its documents, and leaves a pair that shares one of those to it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitguard.llm.components import connected
@@ -31,6 +32,7 @@ from orbitguard.operators.joins import lookup_join
 SKETCH_BITS = 22  # log2 of the counters that estimate how common an n-gram is
 SKETCH_BLOCKS = 64
 PARITIES = 8  # 64-bit words of a set's parity signature
+LOOK_BACK = 6  # n-grams before a shared one that are searched for another shared one
 
 
 def _parity(ngrams: np.ndarray) -> np.ndarray:
@@ -187,10 +189,12 @@ def similar_groups(docs: DataFrame, folder: str, words: int = 5, percent: int =
 
     labelled = shared.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     open_ngrams = labelled.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("ngram")
-    rest = saved(labelled.join(open_ngrams, "ngram"), folder, "open")
+    earlier = Window.partitionBy("key").orderBy("place").rowsBetween(-LOOK_BACK, -1)
+    rest = saved(labelled.join(open_ngrams, "ngram").withColumn("earlier", F.collect_list("ngram").over(earlier)), folder, "open")
     a, b = rest.where("key > pivot").alias("a"), rest.where("key > pivot").alias("b")
     apart = (of_a("ngram") == of_b("ngram")) & (of_a("key") < of_b("key")) & (of_a("component") != of_b("component"))
-    tested = a.join(b, apart & _may_be_similar(of_a, of_b, percent)).select(*both)
+    repeated = F.arrays_overlap(of_a("earlier"), of_b("earlier"))
+    tested = a.join(b, apart & _may_be_similar(of_a, of_b, percent) & ~repeated).select(*both)
     more = _verified(tested, texts, classes, words, percent, folder, "member")
     labels = connected(links.union(more), f"{folder}/components")
 
