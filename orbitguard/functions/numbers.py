@@ -14,6 +14,8 @@ FINITE_NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Infinity and NaN spellings, any letter case, optional leading minus.
 INFINITE_WORD = r"^(?i)-?(inf|infinity)\z"
 NAN_WORD = r"^(?i)-?(nan|nan\([a-z0-9_]*\))\z"
+# From here on the shortest text of a double can differ from its exact value within six decimals.
+INEXACT_TEXT_FROM = 2.0**30
 
 
 def strict_double(field: Column) -> Column:
@@ -43,12 +45,31 @@ def _non_finite_text(value: Column, finite_text: Column) -> Column:
     )
 
 
+def _large_value_text(value: Column) -> Column:
+    """The exact value of a double from 2**30 to 2**124, rounded to six decimals.
+
+    It is split into parts that are exact themselves: multiples of 2**62, the
+    rest of the whole part, and millionths.
+    """
+    size, unit = F.abs(value), 2**62
+    high = (size / F.lit(float(unit))).try_cast("long")
+    rest = size - high.cast("double") * F.lit(float(unit))
+    low = rest.try_cast("long")
+    millionths = F.rint((rest - low.cast("double")) * 1_000_000).try_cast("long")
+    whole = high.cast("decimal(19,0)") * F.lit(unit).cast("decimal(19,0)") + (low + F.when(millionths == 1_000_000, 1).otherwise(0)).cast("decimal(19,0)")
+    decimals = F.regexp_replace(F.lpad((millionths % 1_000_000).cast("string"), 6, "0"), r"(?<=.)0+\z", "")
+    return F.concat(F.when(value < 0, "-").otherwise(""), whole.cast("decimal(38,0)").cast("string"), F.lit("."), decimals)
+
+
 def log_value_text(value: Column) -> Column:
     """C's ``%.6f`` with trailing zeros removed down to one decimal.
 
     ``1.5``, ``100.0``, ``0.007812``, ``-0.0``; ``nan``, ``inf``, ``-inf``.
+    Beyond 2**124 the digits behind the seventeenth are zeros.
     """
-    return _non_finite_text(value, F.call_function("format_number", value, F.lit("0.0#####")))
+    usual = F.call_function("format_number", value, F.lit("0.0#####"))
+    large = (F.abs(value) >= INEXACT_TEXT_FROM) & (F.abs(value) < 2.0**124)
+    return _non_finite_text(value, F.when(large, _large_value_text(value)).otherwise(usual))
 
 
 def audit_value_text(value: Column) -> Column:

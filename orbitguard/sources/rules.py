@@ -5,12 +5,20 @@ types and tells an explicit ``null`` from an absent key.  Its top-level array
 is exploded with positions; each element is checked in order and its fields
 are resolved to typed columns with their defaults.  A file with any error
 contributes no rules and is listed with its first error instead.
+
+Where an object repeats a key, the first value counts.  The built-in parser
+rejects such a file, so what it rejects is parsed once more without the later
+repetitions.
 """
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Rule type spellings accepted in files, and the name each one maps to.
 TYPE_ALIASES = {
@@ -31,6 +39,24 @@ BASE_TYPES = ("threshold", "step_diff", "stateful")
 _NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "BOOLEAN")
 
 
+@F.pandas_udf(StringType())
+def _without_repeated_keys(bodies: pd.Series) -> pd.Series:
+    """JSON text whose objects keep the first value of each key; null for a null or invalid text."""
+
+    def refuse(constant: str):
+        raise ValueError(f"{constant} is not JSON")
+
+    def rewritten(body: str | None) -> str | None:
+        if body is None:
+            return None
+        try:
+            return json.dumps(json.loads(body, object_pairs_hook=lambda pairs: dict(reversed(pairs)), parse_constant=refuse))
+        except (ValueError, RecursionError):
+            return None
+
+    return bodies.map(rewritten)
+
+
 def _field(name: str) -> F.Column:
     return F.expr(f"variant_get(element, '$.{name}', 'variant')")
 
@@ -63,8 +89,10 @@ def rule_elements(rule_files: DataFrame) -> DataFrame:
     Columns: file_id, spacecraft_id, file_name, file_error, rule_idx,
     element_error, and the resolved rule fields.
     """
+    doc = F.try_parse_json("body")
+    again = _without_repeated_keys(F.when(doc.isNull(), F.col("body")))
     parsed = rule_files.select(
-        "file_id", "spacecraft_id", "file_name", F.try_parse_json("body").alias("doc")
+        "file_id", "spacecraft_id", "file_name", F.coalesce(doc, F.try_parse_json(again)).alias("doc")
     ).withColumn(
         "file_error",
         F.when(F.col("doc").isNull(), "invalid_json").when(~_kind(F.col("doc")).startswith("ARRAY"), "root_not_array"),
@@ -94,6 +122,7 @@ def rule_elements(rule_files: DataFrame) -> DataFrame:
     for spelling, name in TYPE_ALIASES.items():
         canonical = F.when(type_name == spelling, name).otherwise(canonical)
     value, consecutive = _field("value"), _field("consecutive_measurements")
+    count = F.least(F.greatest(F.variant_get(consecutive, "$", "double"), F.lit(-(2.0**31))), F.lit(2.0**31 - 1))
     conditions, sub_rules = _field("conditions"), _field("sub_rules")
     listed = F.when(conditions.isNotNull(), conditions).otherwise(sub_rules).try_cast("array<variant>")
     return exploded.select(
@@ -111,7 +140,7 @@ def rule_elements(rule_files: DataFrame) -> DataFrame:
         F.when(_is_number(priority) | priority.isNull(), F.lit("LOW"))
         .otherwise(F.upper(F.variant_get(priority, "$", "string")))
         .alias("priority"),
-        F.when(_is_number(consecutive), F.variant_get(consecutive, "$", "double").try_cast("int"))
+        F.when(_is_number(consecutive), count.try_cast("int"))
         .otherwise(F.lit(1))
         .alias("consecutive"),
         _as_string(_field("logic")).alias("logic"),

@@ -26,5 +26,3 @@ def test_rule_evaluation_has_no_python_and_no_global_window(spark):
         for line in plan.splitlines():
             if re.search(r"\bWindow \[", line):
                 assert "], [], [" not in line, line
-    run.close()
-    frun.close()

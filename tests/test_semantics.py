@@ -58,6 +58,7 @@ def test_line_checks_in_order(spark):
 
 def test_number_text(spark):
     values = [1.5, 100.0, 0.007812, -0.0, 1234567.0, 1e-9, 40.0, math.nan, math.inf, -math.inf, 0.1 + 0.2, 2.5e-7]
+    values += [98765432109.87654, -98765432109.87654, 1073741824.9999999, 4294967295.5, 1e15 + 0.125, 2.0**53, 2.0**62, 1e18, 1e22, 1e23, -1.7e37]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     rows = df.select("v", log_value_text(F.col("v")).alias("log"), audit_value_text(F.col("v")).alias("audit")).collect()
 
@@ -266,6 +267,22 @@ def test_rule_loading_defaults_aliases_and_rejections(spark):
     }
 
 
+def test_rule_loading_keeps_first_of_repeated_keys_and_clamps_counts(spark):
+    from orbitguard.sources.rules import rule_catalog, rule_file_errors
+
+    # Made-up rule files: repeated keys, counts beyond an int, and text that is no JSON either way.
+    bodies = [
+        '[{"rule_id":"A","type":"stateful","rule_id":"B","value":1.5,"value":2,"consecutive_measurements":1e12}]',
+        '[{"rule_id":"C","type":"stateful","consecutive_measurements":-1e12}]',
+        '[{"rule_id":"D","type":"threshold","value":NaN,"value":1}]',
+        None,
+    ]
+    files = spark.createDataFrame([(i, f"SC{i}", "rules.json", b) for i, b in enumerate(bodies)], "file_id long, spacecraft_id string, file_name string, body string")
+    rules = [tuple(r) for r in rule_catalog(files).select("rule_id", "threshold", "consecutive").orderBy("rule_id").collect()]
+    assert rules == [("A", 1.5, 2**31 - 1), ("C", 0.0, -(2**31))]
+    assert {r["file_id"]: r["error"] for r in rule_file_errors(files).collect()} == {2: "invalid_json", 3: "invalid_json"}
+
+
 @pytest.mark.parametrize("n", [0, 1, 5, 12])
 def test_chunked_count_batches_equal_one_greedy_pass(spark, n):
     from orbitguard.operators.batching import count_batches
