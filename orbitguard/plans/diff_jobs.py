@@ -2,68 +2,54 @@
 
 Before a revised rule file is deployed, its alarms are compared with those of
 the rules in force.  Rules are matched by (spacecraft_id, rule_id, type), since
-a revision may reorder a file; both sets are evaluated by the same table run
-over the same clean readings, so only the rules differ.
+a revision may reorder a file; rules that agree in all three are matched in
+file order.  Both sets are evaluated by the same table run over the same clean
+readings, so only the rules differ.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orbitguard.operators.joins import lookup_join
 from orbitguard.plans.table_run import TableRun
 
-DIFF_KEY = ("spacecraft_id", "rule_id", "rule_type", "reading_id")
+RULE_KEY = ("spacecraft_id", "rule_id", "rule_type", "rule_copy")
 
 
-def _alarm_keys(run: TableRun) -> DataFrame:
-    return run.alarms.select(
-        "spacecraft_id", "rule_id", F.col("type").alias("rule_type"), "reading_id", "ts", "sensor_id", "value"
-    ).dropDuplicates(list(DIFF_KEY))
+def _alarms(spark: SparkSession, folder: str, rules: DataFrame) -> DataFrame:
+    """Every alarm of a rule set: base alarms by reading, correlations by frame (``reading_id`` is null)."""
+    run = TableRun(spark, folder, rules=rules)
+    same = Window.partitionBy("spacecraft_id", "rule_id", "type").orderBy("rule_idx")
+    numbered = rules.select(
+        "spacecraft_id", "rule_idx", "rule_id", F.col("type").alias("rule_type"), F.row_number().over(same).alias("rule_copy")
+    )
+    base = run.alarms.select("spacecraft_id", "rule_idx", "ts", "reading_id")
+    fired = base.unionByName(run.correlation_rows().select("spacecraft_id", "rule_idx", "ts"), allowMissingColumns=True)
+    return lookup_join(fired, numbered, ["spacecraft_id", "rule_idx"]).select(*RULE_KEY, "ts", "reading_id")
 
 
-def alarm_changes(spark: SparkSession, folder: str, current: DataFrame, revised: DataFrame) -> DataFrame:
-    """Alarms raised by only one of the two rule sets, with ``change`` "added" or "removed"."""
-    now = _alarm_keys(TableRun(spark, folder, rules=current)).withColumn("_now", F.lit(True))
-    then = _alarm_keys(TableRun(spark, folder, rules=revised)).withColumn("_rev", F.lit(True))
-    both = now.join(then, list(DIFF_KEY), "full_outer")
-    return both.where(F.col("_now").isNull() | F.col("_rev").isNull()).select(
-        *DIFF_KEY,
-        F.coalesce(now["ts"], then["ts"]).alias("ts"),
-        F.coalesce(now["sensor_id"], then["sensor_id"]).alias("sensor_id"),
-        F.coalesce(now["value"], then["value"]).alias("value"),
-        F.when(F.col("_now").isNull(), "added").otherwise("removed").alias("change"),
+def compared_alarms(spark: SparkSession, folder: str, current: DataFrame, revised: DataFrame) -> DataFrame:
+    """Each alarm that either rule set raises, and whether it is ``in_current`` and ``in_revised``."""
+    now = _alarms(spark, folder, current).withColumn("revised", F.lit(False))
+    then = _alarms(spark, folder, revised).withColumn("revised", F.lit(True))
+    return now.unionByName(then).groupBy(*RULE_KEY, "ts", "reading_id").agg(
+        F.bool_or(~F.col("revised")).alias("in_current"), F.bool_or("revised").alias("in_revised")
     )
 
 
 def rule_set_diff(spark: SparkSession, folder: str, current: DataFrame, revised: DataFrame) -> DataFrame:
     """Per rule: alarms under the current and the revised set, and how many were added or removed.
 
-    Both counts include base and correlation alarms; ``added`` and ``removed``
-    compare base alarms reading by reading (a correlation alarm has no
-    reading of its own).  A rule present in one set only shows zero alarms in
-    the other.
+    A base alarm is the same in both sets if it has the same reading, a
+    correlation alarm if it has the same frame.  A rule present in one set only
+    shows zero alarms in the other; a rule that never fires has no row.
     """
-    def counts(rules: DataFrame, name: str) -> DataFrame:
-        run = TableRun(spark, folder, rules=rules)
-        base = run.alarms.groupBy("spacecraft_id", "rule_id", F.col("type").alias("rule_type")).agg(
-            F.count("*").alias(name)
-        )
-        corr = run.correlation_rows().groupBy("spacecraft_id", "rule_id").agg(F.count("*").alias(name)).withColumn(
-            "rule_type", F.lit("correlation")
-        )
-        return base.unionByName(corr)
-
-    key = ["spacecraft_id", "rule_id", "rule_type"]
-    changes = alarm_changes(spark, folder, current, revised).groupBy(*key).agg(
-        F.count_if(F.col("change") == "added").alias("added"),
-        F.count_if(F.col("change") == "removed").alias("removed"),
-    )
-    out = counts(current, "current_alarms").join(counts(revised, "revised_alarms"), key, "full_outer").join(
-        changes, key, "left"
-    )
-    zero = F.lit(0).cast("long")
-    return out.select(
-        *key,
-        *[F.coalesce(c, zero).cast("long").alias(c) for c in ("current_alarms", "revised_alarms", "added", "removed")],
+    now, then = F.col("in_current"), F.col("in_revised")
+    return compared_alarms(spark, folder, current, revised).groupBy(*RULE_KEY).agg(
+        F.count_if(now).alias("current_alarms"),
+        F.count_if(then).alias("revised_alarms"),
+        F.count_if(then & ~now).alias("added"),
+        F.count_if(now & ~then).alias("removed"),
     )

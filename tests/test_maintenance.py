@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from compare import assert_same, spark_rows
 from folders import data_dir
+from pyspark.sql import functions as F
 
 from orbitguard.plans import diff_jobs, file_jobs, merge_jobs, resume, table_jobs
 from orbitguard.sources import rules as ru
@@ -45,3 +46,18 @@ def test_rule_set_compared_with_itself_has_no_changes(spark):
     rows = diff_jobs.rule_set_diff(spark, folder, rules, rules).collect()
     assert rows and all(r["added"] == 0 and r["removed"] == 0 for r in rows)
     assert all(r["current_alarms"] == r["revised_alarms"] for r in rows)
+
+
+def test_rule_set_diff_compares_correlations_and_keeps_equal_ids_apart(spark):
+    folder = data_dir("sf0.001")
+    rules = ru.rule_catalog(load(spark, folder, "rule_files"))
+    # The revised set has every rule twice, and its correlations ask for one condition where they asked for all.
+    again = rules.withColumn("rule_idx", F.col("rule_idx") + 1_000_000)
+    revised = rules.unionByName(again).withColumn("logic", F.when(F.col("logic") == "AND", "OR").otherwise(F.col("logic")))
+    rows = diff_jobs.rule_set_diff(spark, folder, rules, revised).collect()
+    assert all(r["revised_alarms"] - r["current_alarms"] == r["added"] - r["removed"] for r in rows)
+    base = [r for r in rows if r["rule_type"] != "correlation"]
+    assert all(r["added"] == 0 or r["current_alarms"] == 0 for r in base) and all(r["removed"] == 0 for r in rows)
+    assert sum(r["added"] for r in base) == sum(r["current_alarms"] for r in base) > 0
+    changed = [r for r in rows if r["rule_type"] == "correlation" and r["rule_copy"] == 1]
+    assert sum(r["added"] for r in changed) > 0
