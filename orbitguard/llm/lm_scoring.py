@@ -14,6 +14,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from orbitguard.llm.attention import AttentionModel, windows
 from orbitguard.llm.store import saved
-from orbitguard.llm.subwords import encoder_of
+from orbitguard.llm.subwords import word_encoder_of
 from orbitguard.llm.words import spaced_words
 
 END = b" "  # counted like a word; no word is white space
@@ -75,14 +76,14 @@ def _subword_counts(tokenizer: str) -> Callable:
     """Counts of subwords, of those that begin and end a word, and of pairs within words, from word counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, found = encoder_of(tokenizer), Counter()
+        encoder, found = word_encoder_of(tokenizer), Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, 20_000):
                 some = batch.slice(at, 20_000)
                 words = some["word"].to_pylist()
-                ids, sizes = encoder.encode_words(words)
+                ids, sizes = encoder.encode(words)
                 amounts = some["n"].to_numpy()
-                ids, weight = ids.astype(np.int64), np.repeat(amounts, sizes)
+                weight = np.repeat(amounts, sizes)
                 begins = np.zeros(len(ids), bool)
                 begins[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
                 # A pair is (subword before + 1) * 2**32 + subword; 0 stands for the word's edge.
@@ -105,8 +106,8 @@ def fit_corpus(training: DataFrame, folder: str, tokenizer: str, sample_texts: i
     common = words.where(F.col("n") * COMMON_SHARE > totals.tokens).toArrow()
     logs = dict(zip(common["word"].to_pylist(), np.log10(common["n"].to_numpy() + 1.0).tolist(), strict=True))
 
-    encoder = encoder_of(tokenizer)
-    size = encoder.tokenizer.get_vocab_size() + 1  # the last id is the end
+    encoder = word_encoder_of(tokenizer)
+    size = encoder.size + 1  # the last id is the end
     edges = words.where(F.col("word") != END).mapInArrow(_subword_counts(tokenizer), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     counted = edges.withColumns({"before": F.shiftright("pair", 32), "after": F.col("pair").bitwiseAND((1 << 32) - 1)})
     counted = saved(counted.select("before", "after", "n"), folder, "subword-pairs")
@@ -126,7 +127,7 @@ def fit_corpus(training: DataFrame, folder: str, tokenizer: str, sample_texts: i
     model = AttentionModel(follows)
     some = training.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) < (1 << 30) * min(1.0, sample_texts / max(1, texts)))
     samples = some.select("text").toArrow()["text"].to_pylist()
-    model.train([outputs[encoder.encode_words(spaced_words(t))[0]] for t in samples], OUTPUTS - 1)
+    model.train([outputs[encoder.encode(spaced_words(t))[0]] for t in samples], OUTPUTS - 1)
     return CorpusModel(int(totals.tokens), int(totals.distinct), logs, tokenizer, outputs, within, model), words
 
 
@@ -212,15 +213,15 @@ def _rare_words(shared) -> Callable:
 def _scorer(shared) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        encoder, common = encoder_of(model.tokenizer), model.common
+        encoder, common = word_encoder_of(model.tokenizer), model.common
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 some = batch.slice(at, 200)
                 texts = [text.as_py() or b"" for text in some["text"]]
                 tokens = [[*spaced_words(t), END] for t in texts]
-                rare = [len(set(own).difference(common)) for own in tokens]
-                logs = [np.fromiter((common.get(w, -np.inf) for w in own), np.float64, len(own)) for own in tokens]
+                logs = [np.fromiter(map(common.get, own, repeat(-math.inf)), np.float64, len(own)) for own in tokens]
                 found = [np.isfinite(own) for own in logs]
+                rare = [len(set(compress(own, ~f))) for own, f in zip(tokens, found, strict=True)]
                 yield pa.RecordBatch.from_pydict({
                     "id": some["id"],
                     "text_key": pa.array(np.array([xxhash.xxh3_64_intdigest(t) for t in texts], np.uint64).view(np.int64)),
@@ -228,7 +229,7 @@ def _scorer(shared) -> Callable:
                     "n_common": pa.array([int(own.sum()) for own in found], pa.int64()),
                     "common_log": pa.array([math.fsum(own[f]) for own, f in zip(logs, found, strict=True)], pa.float64()),
                     "rare": pa.array(rare, pa.int64()),
-                    "score": pa.array(text_scores(model, [encoder.encode_words(own[:-1]) for own in tokens], logs)),
+                    "score": pa.array(text_scores(model, [encoder.encode(own[:-1]) for own in tokens], logs)),
                 })
 
     return score

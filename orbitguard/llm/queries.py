@@ -76,5 +76,5 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under language models of six sevenths of them."""
     docs = load(spark, folder, "documents")
-    scored = lm_scoring.score_texts(docs, docs.where(~in_fold(7, 2)), run_dir(spark, "scoring"), tokenizer_file("byte_bpe_50k.json"))
+    scored = lm_scoring.score_texts(docs, docs.where(~in_fold(7, 2)), run_dir(spark, "scoring"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return scored.select("doc_id", in_fold(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

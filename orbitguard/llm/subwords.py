@@ -1,7 +1,8 @@
-"""Subword ids of whole texts with a file of the ``tokenizers`` library."""
+"""Subword ids of whole texts, with vocabulary files of public tokenizers."""
 
 from __future__ import annotations
 
+import base64
 import functools
 import os
 import re
@@ -36,27 +37,17 @@ class SubwordEncoder:
         self.limit = limit
         plain = (k for k, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip or t.single_word))
         self.mark = min(plain, default=None)  # a special token: texts on both sides of it are encoded apart
-        self.known: dict[str | bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one whole text; none for a null or empty text."""
-        return self._joined(PIECE.findall(text or ""))
-
-    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of UTF-8 words, each behind a space, and how many each has."""
-        ids = self._joined(words)
-        sizes = np.fromiter(map(len, map(self.known.__getitem__, words)), np.int64, len(words))
-        return ids, sizes // self.dtype.itemsize
-
-    def _joined(self, pieces: list[str] | list[bytes]) -> np.ndarray:
-        known = self.known
+        pieces, known = PIECE.findall(text or ""), self.known
         if len(known) > self.limit:  # the pieces seen first are the most common ones, more or less
             for p in list(islice(reversed(known), self.limit // 4)):
                 del known[p]
         new = list(set(pieces).difference(known))
         if new:
-            texts = [p if isinstance(p, str) else " " + p.decode() for p in new]
-            known.update(zip(new, self._coded(texts), strict=True))
+            known.update(zip(new, self._coded(new), strict=True))
         return np.frombuffer(b"".join(map(known.__getitem__, pieces)), self.dtype)
 
     def _coded(self, texts: list[str]) -> list[bytes]:
@@ -77,3 +68,34 @@ class SubwordEncoder:
 def encoder_of(path: str) -> SubwordEncoder:
     """This process's encoder for a vocabulary file; the tasks that a worker runs in turn share it."""
     return SubwordEncoder(path)
+
+
+class WordEncoder:
+    """Encodes words with a rank file of the ``tiktoken`` library, each behind a space.
+
+    That takes a small part of the other library's time, so nothing needs to be
+    remembered.  A word of more than 255 characters is encoded in parts.
+    """
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=" [^ ]{0,255}|[^ ]{1,256}", mergeable_ranks=ranks, special_tokens={})
+        self.size = max(ranks.values()) + 1
+        self.begins = np.zeros(self.size, bool)  # subwords with a space in front: the first one of each word
+        self.begins[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of UTF-8 words without spaces, and how many each word has."""
+        if not words:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        ids = self.encoding.encode_to_numpy((b" " + b" ".join(words)).decode(errors="replace")).astype(np.int64)
+        return ids, np.diff(np.flatnonzero(self.begins[ids]), append=len(ids))
+
+
+@functools.lru_cache(maxsize=2)
+def word_encoder_of(path: str) -> WordEncoder:
+    """This process's word encoder for a rank file."""
+    return WordEncoder(path)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from orbitguard.llm import attention, chat_format, components, decontaminate, language_id, lm_scoring, packing, similarity_join, token_files, url_filter, vector_search, warc
-from orbitguard.llm.subwords import SubwordEncoder, tokenizer_file
+from orbitguard.llm.subwords import SubwordEncoder, WordEncoder, tokenizer_file
 
 WORDS = "the moon rises over quiet hills while seven grey owls count falling stars beside an old stone mill".split()
 LONG = " ".join(WORDS * 40)
@@ -42,6 +42,15 @@ def test_piecewise_encoding_equals_encoding_whole_texts(name):
         assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_word_encoding_equals_encoding_each_word():
+    words = ["it's", "é", "naïve", "x" * 300, "\x85y\u00a0", "\u00a0z", "<|endoftext|>", "!?"]
+    ids, sizes = WordEncoder(tokenizer_file("byte_bpe_50k.tiktoken")).encode([w.encode() for w in words])
+    assert len(sizes) == len(words) and sizes.sum() == len(ids) and sizes.min() > 0
+    same = SubwordEncoder(tokenizer_file("byte_bpe_50k.json"))
+    for k in (1, 2, 7):
+        assert ids[sizes[:k].sum() : sizes[: k + 1].sum()].tolist() == same.encode(" " + words[k]).tolist()
+
+
 def test_token_files_round_trip(spark, docs, folder):
     path = tokenizer_file("word_bpe_49k.json")
     token_files.write_token_files(docs, folder, path, end_id=1)
@@ -172,7 +181,7 @@ def test_languages_of_held_out_texts(spark):
 
 def test_word_frequencies_and_scores(spark, docs, folder):
     training = docs.where("doc_id % 2 = 0")
-    found = by_id(lm_scoring.score_texts(docs.union(docs.where("doc_id = 9")), training, folder, tokenizer_file("byte_bpe_50k.json")))
+    found = by_id(lm_scoring.score_texts(docs.union(docs.where("doc_id = 9")), training, folder, tokenizer_file("byte_bpe_50k.tiktoken")))
     split = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), ""] for t in TEXTS]
     counts = Counter(w for own in split[::2] for w in own)
     total = sum(counts.values())
