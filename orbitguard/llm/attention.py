@@ -50,6 +50,8 @@ class AttentionModel:
         shapes = {"embedding": (size, WIDTH), "place": (2 * BLOCK, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, size)}
         self.weights = {name: rng.normal(scale=0.3, size=shape).astype(np.float32) for name, shape in shapes.items()}
         self.weights["out"] *= 0
+        self.moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in self.weights.items()}
+        self.steps = 0
 
     def _attend(self, inputs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
         w = self.weights
@@ -88,13 +90,15 @@ class AttentionModel:
         w, n = self.weights, len(inputs)
         x, query, key, value, shares, hidden = self._attend(inputs, first)
         flat = hidden.reshape(-1, WIDTH)
-        logits = flat @ w["out"] + self.follows[inputs[:, BLOCK:].ravel()]
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        odds /= odds.sum(axis=1, keepdims=True)
-        rows, weight = np.arange(len(odds)), valid.ravel() / np.float32(max(1, valid.sum()))
-        loss = float(-(np.log(odds[rows, targets.ravel()] + 1e-20) * weight).sum())
-        odds[rows, targets.ravel()] -= 1
-        odds *= weight[:, None].astype(np.float32)
+        last, rows, aims = inputs[:, BLOCK:].ravel(), np.arange(len(flat)), targets.ravel()
+        odds = flat @ w["out"]
+        np.exp(odds, out=odds)
+        odds *= self.odds[last]
+        weight = valid.ravel().astype(np.float32) / np.float32(max(1, valid.sum()))
+        totals = odds.sum(axis=1)
+        loss = float(-(np.log(odds[rows, aims] / totals + 1e-20) * weight).sum())
+        odds *= (weight / totals)[:, None]
+        odds[rows, aims] -= weight
         found = {"out": flat.T @ odds}
         back = (odds @ w["out"].T).reshape(n, BLOCK, WIDTH)
         to_shares = back @ value.transpose(0, 2, 1)
@@ -107,22 +111,35 @@ class AttentionModel:
         found["key"], found["value"] = flat_x.T @ to_key.reshape(-1, WIDTH), flat_x.T @ to_value.reshape(-1, WIDTH)
         found["place"] = to_x.sum(axis=0)
         found["embedding"] = np.zeros_like(w["embedding"])
-        np.add.at(found["embedding"], inputs.ravel(), to_x.reshape(-1, WIDTH))
+        order = np.argsort(inputs, axis=None, kind="stable")
+        ids = inputs.ravel()[order]
+        starts = np.flatnonzero(np.diff(ids, prepend=-1))
+        found["embedding"][ids[starts]] = np.add.reduceat(to_x.reshape(-1, WIDTH)[order], starts)
         return loss, found
 
+    def step(self, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarray, first: np.ndarray, rate: float) -> float:
+        """One gradient step with momentum and scaled rates; returns the loss before it."""
+        loss, found = self.gradients(inputs, targets, valid, first)
+        self.steps += 1
+        for name, g in found.items():
+            mean, square = self.moments[name]
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            self.weights[name] -= np.float32(rate) * (mean / np.float32(1 - 0.9**self.steps)) / (np.sqrt(square / np.float32(1 - 0.99**self.steps)) + np.float32(1e-8))
+        return loss
+
     def train(self, texts: list[np.ndarray], end: int, steps: int = 400, batch: int = 128, rate: float = 0.01, seed: int = 5) -> list[float]:
-        """Stochastic gradient steps with momentum and scaled rates over windows in random order; returns the losses."""
+        """Steps over windows drawn at random, with a rate that falls to zero; returns the losses."""
         inputs, targets, valid, first, _ = windows(texts, end)
         rng, losses = np.random.default_rng(seed), []
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for step in range(1, steps + 1 if len(inputs) else 1):
             rows = rng.integers(len(inputs), size=batch)
-            loss, found = self.gradients(inputs[rows], targets[rows], valid[rows], first[rows])
-            losses.append(loss)
-            now = rate * min(1, 2 * (1 - step / (steps + 1)))
-            for name, g in found.items():
-                mean[name] += 0.1 * (g - mean[name])
-                square[name] += 0.01 * (g * g - square[name])
-                self.weights[name] -= np.float32(now) * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + np.float32(1e-8))
+            losses.append(self.step(inputs[rows], targets[rows], valid[rows], first[rows], rate * min(1, 2 * (1 - step / (steps + 1)))))
         return losses
+
+    def train_once(self, texts: list[np.ndarray], end: int, rate: float, batch: int = 256, seed: int = 5) -> None:
+        """Steps over every window of the texts once, in random order."""
+        inputs, targets, valid, first, _ = windows(texts, end)
+        order = np.random.default_rng(seed).permutation(len(inputs))
+        for rows in np.array_split(order, -(-len(order) // batch)) if len(order) else []:
+            self.step(inputs[rows], targets[rows], valid[rows], first[rows], rate)

@@ -2,35 +2,41 @@
 
 Every text is its words, A-Z lower-cased, and one end.  The base model is the
 smoothed frequency of words in the training texts.  The other is a causal
-self-attention model over subwords (:mod:`.attention`).  Word counts come from
-all training texts; the model's output frequencies and its subword pairs come
-from these counts, and its attention layer is fitted on a bounded sample.  It
-is mixed with the frequencies of common words.
+self-attention model over subwords (:mod:`.attention`).  Its subword pairs are
+counted over all training texts, and its attention layer is trained on each of
+them.  It is mixed with the frequencies of common words.
 """
 
 from __future__ import annotations
 
+import copy
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitguard.llm.attention import AttentionModel, windows
 from orbitguard.llm.store import saved
 from orbitguard.llm.subwords import word_encoder_of
+from orbitguard.llm.totals import array_total
 from orbitguard.llm.words import spaced_words
 
 END = b" "  # counted like a word; no word is white space
 OUTPUTS = 256  # subwords with an output of their own, and the one that the others share
 COMMON_WEIGHT = 0.3  # of the common words' frequencies in the model
-SAMPLE_TEXTS = 600  # texts that the attention layer is fitted on, about
+FIRST_TEXTS = 600  # texts that give the attention layer its first weights, about; all texts train it further
+ROUNDS = 4  # of training on all texts
+RATE = 0.004  # of the first round's steps
+FRACTION = 1 << 20  # changes of weights are added up in these fractions
+TOGETHER = 250_000  # subwords held at a time, about
 COMMON_SHARE = 1_000_000  # words that make up more than 1/COMMON_SHARE of all tokens are common; there are fewer than that
 
 
@@ -72,48 +78,110 @@ class CorpusModel:
         return int(self.outputs[-1])
 
 
-def _subword_counts(tokenizer: str) -> Callable:
-    """Counts of subwords, of those that begin and end a word, and of pairs within words, from word counts."""
+def _encoded(tokenizer: str) -> Callable:
+    """The subword ids of each text, the round of training that it belongs to, and a random number to draw texts by."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, found = word_encoder_of(tokenizer), Counter()
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, seen = word_encoder_of(tokenizer), 0
+        kind, rng = np.min_scalar_type(encoder.size), np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
-            for at in range(0, batch.num_rows, 20_000):
-                some = batch.slice(at, 20_000)
-                words = some["word"].to_pylist()
-                ids, sizes = encoder.encode(words)
-                amounts = some["n"].to_numpy()
-                weight = np.repeat(amounts, sizes)
-                begins = np.zeros(len(ids), bool)
-                begins[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
-                # A pair is (subword before + 1) * 2**32 + subword; 0 stands for the word's edge.
-                before = np.where(begins, 0, np.roll(ids, 1) + 1)
-                ends = np.roll(begins, -1)
-                pairs = np.concatenate([(before << 32) + ids + 1, (ids[ends] + 1) << 32])
-                values, where = np.unique(pairs, return_inverse=True)
-                sums = np.bincount(where, np.concatenate([weight, weight[ends]])).astype(np.int64)
-                for pair, n in zip(values.tolist(), sums.tolist(), strict=True):
-                    found[pair] += n
-        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], ["pair", "n"])
+            for at in range(0, batch.num_rows, 1000):
+                texts = batch["text"].slice(at, 1000)
+                ids = [encoder.encode(spaced_words(text.as_py()))[0].astype(kind).tobytes() for text in texts]
+                rounds = np.arange(seen, seen + len(ids), dtype=np.int32) % ROUNDS
+                seen += len(ids)
+                yield pa.RecordBatch.from_arrays([pa.array(rounds), pa.array(rng.random(len(ids))), pa.array(ids, pa.binary())], ["round", "draw", "ids"])
+
+    return encode
+
+
+def _some_texts(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[np.ndarray]]:
+    """The ids of encoded texts, about ``TOGETHER`` subwords at a time."""
+    texts, waiting = [], 0
+    for batch in batches:
+        for ids in batch["ids"]:
+            texts.append(np.frombuffer(ids.as_py(), np.min_scalar_type(size - 1)))
+            waiting += len(texts[-1]) + 1
+            if waiting > TOGETHER:
+                yield texts
+                texts, waiting = [], 0
+    if texts:
+        yield texts
+
+
+def _uses(size: int) -> Callable:
+    """How often each subword occurs; the last one is the end of a text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        found = np.zeros(size, np.int64)
+        for texts in _some_texts(batches, size):
+            found += np.bincount(np.concatenate(texts), minlength=size)
+            found[-1] += len(texts)
+        return found
+
+    return count
+
+
+def _pairs(outputs: np.ndarray) -> Callable:
+    """How often each output follows each other one, within words and from word to word; a text begins behind an end."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        found, end = np.zeros(OUTPUTS * OUTPUTS, np.int64), outputs[-1:]
+        for texts in _some_texts(batches, len(outputs)):
+            row = np.concatenate([end, *(x for ids in texts for x in (outputs[ids], end))])
+            found += np.bincount(row[:-1] * OUTPUTS + row[1:], minlength=len(found))
+        return found
 
     return count
 
 
-def fit_corpus(training: DataFrame, folder: str, tokenizer: str, sample_texts: int = SAMPLE_TEXTS) -> tuple[CorpusModel, DataFrame]:
+def _follows(pairs: np.ndarray) -> np.ndarray:
+    """Log probability of each output after each other one, from their counts."""
+    overall = pairs.sum(axis=0) + 1
+    joint = pairs + 5 * overall / overall.sum()
+    return np.log(joint / joint.sum(axis=1, keepdims=True))
+
+
+def _learned(shared, outputs: np.ndarray, rate: float) -> Callable:
+    """How a task's texts change the weights, times the number of their subwords, and that number."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        model, size = copy.deepcopy(shared.value), 0
+        for texts in _some_texts(batches, len(outputs)):
+            model.train_once([outputs[ids] for ids in texts], OUTPUTS - 1, rate)
+            size += sum(map(len, texts)) + len(texts)
+        change = np.concatenate([(w - shared.value.weights[name]).ravel() for name, w in model.weights.items()])
+        return np.append(np.rint(change.astype(np.float64) * size * FRACTION), size)
+
+    return learn
+
+
+def train_on_all(model: AttentionModel, encoded: DataFrame, outputs: np.ndarray) -> None:
+    """Train ``model`` on every text once.
+
+    In each round all tasks start from the same weights and train on their own
+    texts; the round ends with the mean of their weights by numbers of subwords.
+    """
+    length = sum(w.size for w in model.weights.values()) + 1
+    for k in range(ROUNDS):
+        shared = encoded.sparkSession.sparkContext.broadcast(model)
+        total = array_total(encoded.where(F.col("round") == k), _learned(shared, outputs, RATE * (1 - k / ROUNDS)), length)
+        change, at = total[:-1] / (FRACTION * max(1, total[-1])), 0
+        for w in model.weights.values():
+            w += change[at : at + w.size].reshape(w.shape).astype(np.float32)
+            at += w.size
+
+
+def fit_corpus(training: DataFrame, folder: str, tokenizer: str) -> tuple[CorpusModel, DataFrame]:
     """The models of the training texts (columns ``id`` and binary ``text``), and their word counts."""
     words = saved(training.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), folder, "words")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).head()
     common = words.where(F.col("n") * COMMON_SHARE > totals.tokens).toArrow()
     logs = dict(zip(common["word"].to_pylist(), np.log10(common["n"].to_numpy() + 1.0).tolist(), strict=True))
 
-    encoder = word_encoder_of(tokenizer)
-    size = encoder.size + 1  # the last id is the end
-    edges = words.where(F.col("word") != END).mapInArrow(_subword_counts(tokenizer), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    counted = edges.withColumns({"before": F.shiftright("pair", 32), "after": F.col("pair").bitwiseAND((1 << 32) - 1)})
-    counted = saved(counted.select("before", "after", "n"), folder, "subword-pairs")
-    singles = counted.where("after > 0").groupBy("after").agg(F.sum("n").alias("n")).toArrow()  # at most one row per vocabulary entry
-    uses = np.zeros(size, np.float64)
-    uses[singles["after"].to_numpy() - 1] = singles["n"].to_numpy()
+    size = word_encoder_of(tokenizer).size + 1  # the last id is the end
+    encoded = saved(training.mapInArrow(_encoded(tokenizer), "round int, draw double, ids binary"), folder, "subwords")
+    uses = array_total(encoded, _uses(size), size)
     leading = np.argsort(-uses[:-1], kind="stable")[: OUTPUTS - 2]
     outputs = np.full(size, OUTPUTS - 2, np.int64)  # the shared output
     outputs[leading] = np.arange(len(leading))
@@ -121,45 +189,13 @@ def fit_corpus(training: DataFrame, folder: str, tokenizer: str, sample_texts: i
     tail = outputs == OUTPUTS - 2
     within = np.where(tail, np.log10((uses + 1) / (uses[tail] + 1).sum()), 0)
 
-    texts = training.count()
-    names = spark_outputs(counted, outputs)
-    follows = _follows(names, texts)
-    model = AttentionModel(follows)
-    some = training.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) < (1 << 30) * min(1.0, sample_texts / max(1, texts)))
-    samples = some.select("text").toArrow()["text"].to_pylist()
-    model.train([outputs[encoder.encode(spaced_words(t))[0]] for t in samples], OUTPUTS - 1)
+    model = AttentionModel(_follows(array_total(encoded, _pairs(outputs), OUTPUTS * OUTPUTS).reshape(OUTPUTS, OUTPUTS)))
+    first = encoded.where(F.col("draw") * int(uses[-1]) < FIRST_TEXTS).select("ids").toArrow().to_batches()
+    model.train([outputs[ids] for texts in _some_texts(first, size) for ids in texts], OUTPUTS - 1)
+    train_on_all(model, encoded, outputs)
     return CorpusModel(int(totals.tokens), int(totals.distinct), logs, tokenizer, outputs, within, model), words
 
 
-def spark_outputs(counted: DataFrame, outputs: np.ndarray) -> np.ndarray:
-    """Counts of (output before or word edge, output or word edge); edges are at index OUTPUTS."""
-    own = [int(k) for k in np.append(outputs[:-1], 0)]
-    spark = counted.sparkSession
-    table = F.broadcast(spark.createDataFrame([(0, OUTPUTS), *((k + 1, o) for k, o in enumerate(own[:-1]))], "subword long, output int"))
-    one, other = table.toDF("before", "i"), table.toDF("after", "j")
-    rows = counted.join(one, "before").join(other, "after").groupBy("i", "j").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros((OUTPUTS + 1, OUTPUTS + 1))
-    pairs[rows["i"].to_numpy(), rows["j"].to_numpy()] = rows["n"].to_numpy()
-    return pairs
-
-
-def _follows(pairs: np.ndarray, texts: int) -> np.ndarray:
-    """Log probability of each output after each other one.
-
-    Within words, pairs are counted.  Across a word's edge, the next subword
-    follows the frequency of first subwords, and the end that of texts.
-    """
-    edge, end = OUTPUTS, OUTPUTS - 1
-    begins = pairs[edge, :OUTPUTS].copy()
-    begins[end] = texts
-    begins /= max(1.0, begins.sum())
-    joint = pairs[:OUTPUTS, :OUTPUTS] + pairs[:OUTPUTS, edge, None] * begins
-    joint[end] = begins * max(1, texts)
-    overall = joint.sum(axis=0) + 1
-    joint += 5 * overall / overall.sum()
-    return np.log(joint / joint.sum(axis=1, keepdims=True))
-
-
 def score_texts(docs: DataFrame, training: DataFrame, folder: str, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document of ``docs`` with its log10 probabilities under both models.
 

@@ -191,6 +191,17 @@ def test_word_frequencies_and_scores(spark, docs, folder):
         assert found[i].score < 0
 
 
+def test_order_of_words_is_learned_from_all_texts(spark, folder, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "FIRST_TEXTS", 0)
+    pairs = [("red", "fox"), ("old", "owl")]
+    texts = [" ".join(w for k in np.random.default_rng(i).integers(2, size=30) for w in pairs[k]) for i in range(200)]
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = spark.createDataFrame([(0, "red fox old owl " * 5), (1, "red owl old fox " * 5)], "doc_id long, text string")
+    found = by_id(lm_scoring.score_texts(docs, training, folder, tokenizer_file("byte_bpe_50k.tiktoken")))
+    assert found[0].base_score == pytest.approx(found[1].base_score)
+    assert found[0].score > found[1].score + 5
+
+
 def test_attention_gradients_and_training():
     rng = np.random.default_rng(0)
     model = attention.AttentionModel(np.full((6, 6), -math.log(6)))
