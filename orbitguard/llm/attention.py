@@ -1,19 +1,24 @@
-"""A small causal self-attention model in numpy, over a reduced set of subwords.
-
-The most common subwords have an output each and all others share the last one
-(``tail``).  An output's score is its log probability after the previous
-subword, as counted over the corpus, plus what one attention layer over the
-context adds.  Texts are cut into blocks; a window is a block with the one
+"""A small causal self-attention model in numpy.
+
+Every subword has an embedding.  The most common ones have an output each, the
+others share outputs: the model first predicts the output and then which of its
+subwords it is, both from the context.  An output's score is its log
+probability after the output before, as counted over the corpus, plus what one
+attention layer over the context adds; a subword's is that of its share of the
+output, plus what the same layer adds.  Texts are cut into blocks; a window is a block with the one
 before it, and scores the subwords of its second half, so every subword is
 scored once with at least a block of context where the text has it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 BLOCK = 16  # subwords scored by a window; it sees twice as many
 WIDTH = 16
+TABLES = ("embedding", "member")  # weights with a row for each subword
 MASK = np.triu(np.full((2 * BLOCK, 2 * BLOCK), -np.inf, np.float32), 1)[BLOCK:]
 
 
@@ -42,15 +47,28 @@ def windows(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, ...]:
 class AttentionModel:
     """One head of self-attention with a residual, in front of the output scores."""
 
-    def __init__(self, follows: np.ndarray, seed: int = 3):
-        """``follows``: natural log probability of each output (column) after each input (row)."""
+    def __init__(self, follows: np.ndarray, seed: int = 3, outputs: np.ndarray | None = None, uses: np.ndarray | None = None):
+        """``follows``: natural log probability of each output (column) after each other one (row).
+
+        ``outputs`` and ``uses``: each subword's output and frequency; without them every subword is an output.
+        """
         rng, size = np.random.default_rng(seed), follows.shape[0]
+        self.outputs = np.arange(size) if outputs is None else outputs
+        order = np.argsort(self.outputs, kind="stable")  # the subwords of an output lie together in `member`
+        self.rank = np.argsort(order)
+        self.edges = np.searchsorted(self.outputs[order], np.arange(size + 1))
+        self.shared = np.diff(self.edges) > 1
+        amounts = np.ones(len(order)) if uses is None else uses[order] + 1.0
+        self.shares = np.log(amounts / np.bincount(self.outputs, amounts, size)[self.outputs[order]]).astype(np.float32)
         self.follows = follows.astype(np.float32)
         self.odds = np.exp(self.follows)
         shapes = {"embedding": (size, WIDTH), "place": (2 * BLOCK, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, size)}
         self.weights = {name: rng.normal(scale=0.3, size=shape).astype(np.float32) for name, shape in shapes.items()}
         self.weights["out"] *= 0
-        self.moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in self.weights.items()}
+        self.weights["embedding"] = self.weights["embedding"][self.outputs]  # alike within an output until training tells them apart
+        self.weights["member"] = np.zeros((len(order), WIDTH), np.float32)
+        self.moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in self.weights.items() if name not in TABLES}
+        self.squares = {name: np.ones((len(order), WIDTH), np.float32) for name in TABLES}
         self.steps = 0
 
     def _attend(self, inputs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -63,12 +81,37 @@ class AttentionModel:
         shares /= shares.sum(axis=2, keepdims=True)
         return x, query, key, value, shares, x[:, BLOCK:] + shares @ value
 
+    def _members(self, hidden: np.ndarray, aims: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray, np.ndarray]]:
+        """For places whose subword shares its output: the places, the output's rows of ``member``, the
+        probabilities of its subwords there, and which of them is right."""
+        outputs = self.outputs[aims]
+        places = np.flatnonzero(self.shared[outputs])
+        places = places[np.argsort(outputs[places], kind="stable")]
+        for same in np.split(places, np.flatnonzero(np.diff(outputs[places])) + 1) if len(places) else []:
+            a, b = self.edges[outputs[same[0]] :][:2]
+            for at in range(0, len(same), step := max(1, (1 << 20) // int(b - a))):
+                some = same[at : at + step]
+                odds = hidden[some] @ self.weights["member"][a:b].T + self.shares[a:b]
+                np.exp(odds, out=odds)
+                odds /= odds.sum(axis=1, keepdims=True)
+                yield some, slice(a, b), odds, self.rank[aims[some]] - a
+
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural log probability of each target.
 
         The same function as in training, with products of weights taken once,
         and in place where that saves a pass over memory.
         """
+        found, hidden = np.empty(targets.shape, np.float64), np.empty((targets.size, WIDTH), np.float32)
+        for at in range(0, len(inputs), 64):
+            span = slice(at, at + 64)
+            found[span], hidden[at * BLOCK : (at + 64) * BLOCK] = self._output_logs(inputs[span], self.outputs[targets[span]], first[span])
+        for places, _, odds, right in self._members(hidden, targets.ravel()):
+            found.ravel()[places] += np.log(odds[np.arange(len(places)), right] + 1e-30)
+        return found
+
+    def _output_logs(self, inputs: np.ndarray, targets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Natural log probability of each target's output, and what the layer makes of the context."""
         w, n = self.weights, len(inputs)
         x = w["embedding"][inputs] + w["place"]
         own = x[:, BLOCK:].reshape(-1, WIDTH)
@@ -79,18 +122,19 @@ class AttentionModel:
         shares[first, :, :BLOCK] = -np.inf
         np.exp(shares, out=shares)
         context = (shares @ x).reshape(-1, WIDTH) / (shares.reshape(-1, 2 * BLOCK) @ np.ones((2 * BLOCK, 1), np.float32))
-        added = (own + context @ w["value"]) @ w["out"]
-        last, rows = inputs[:, BLOCK:].ravel(), np.arange(len(added))
+        hidden = own + context @ w["value"]
+        added = hidden @ w["out"]
+        last, rows = self.outputs[inputs[:, BLOCK:].ravel()], np.arange(len(added))
         chosen = added[rows, targets.ravel()] + self.follows[last, targets.ravel()]
         np.exp(added, out=added)
-        return (chosen - np.log(np.einsum("ij,ij->i", added, self.odds[last]))).reshape(targets.shape)
+        return (chosen - np.log(np.einsum("ij,ij->i", added, self.odds[last]))).reshape(targets.shape), hidden
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarray, first: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """The mean loss in nats and its derivatives."""
         w, n = self.weights, len(inputs)
         x, query, key, value, shares, hidden = self._attend(inputs, first)
         flat = hidden.reshape(-1, WIDTH)
-        last, rows, aims = inputs[:, BLOCK:].ravel(), np.arange(len(flat)), targets.ravel()
+        last, rows, aims = self.outputs[inputs[:, BLOCK:].ravel()], np.arange(len(flat)), self.outputs[targets.ravel()]
         odds = flat @ w["out"]
         np.exp(odds, out=odds)
         odds *= self.odds[last]
@@ -100,7 +144,16 @@ class AttentionModel:
         odds *= (weight / totals)[:, None]
         odds[rows, aims] -= weight
         found = {"out": flat.T @ odds}
-        back = (odds @ w["out"].T).reshape(n, BLOCK, WIDTH)
+        back = odds @ w["out"].T
+        found["member"] = np.zeros_like(w["member"])
+        for places, span, odds, right in self._members(flat, targets.ravel()):
+            own = np.arange(len(places))
+            loss -= float((np.log(odds[own, right] + 1e-30) * weight[places]).sum())
+            odds *= weight[places, None]
+            odds[own, right] -= weight[places]
+            found["member"][span] += odds.T @ flat[places]
+            back[places] += odds @ w["member"][span]
+        back = back.reshape(n, BLOCK, WIDTH)
         to_shares = back @ value.transpose(0, 2, 1)
         to_scores = shares * (to_shares - (to_shares * shares).sum(axis=2, keepdims=True)) / np.float32(np.sqrt(WIDTH))
         to_query, to_key, to_value = to_scores @ key, to_scores.transpose(0, 2, 1) @ query, shares.transpose(0, 2, 1) @ back
@@ -121,6 +174,11 @@ class AttentionModel:
         """One gradient step with momentum and scaled rates; returns the loss before it."""
         loss, found = self.gradients(inputs, targets, valid, first)
         self.steps += 1
+        for name in TABLES:  # most subwords are in few steps: their rates fall with what they have learned
+            rows = np.flatnonzero(found[name].any(axis=1))
+            g = found.pop(name)[rows] * np.float32(valid.sum())
+            self.squares[name][rows] += g * g
+            self.weights[name][rows] -= np.float32(10 * rate) * g / np.sqrt(self.squares[name][rows])
         for name, g in found.items():
             mean, square = self.moments[name]
             mean += 0.1 * (g - mean)

@@ -30,7 +30,8 @@ from orbitguard.llm.totals import array_total
 from orbitguard.llm.words import spaced_words
 
 END = b" "  # counted like a word; no word is white space
-OUTPUTS = 256  # subwords with an output of their own, and the one that the others share
+OWN_OUTPUTS = 255  # the most common subwords have an output each, and so has the end
+OUTPUTS = 320  # with those that the other subwords share
 COMMON_WEIGHT = 0.3  # of the common words' frequencies in the model
 FIRST_TEXTS = 600  # texts that give the attention layer its first weights, about; all texts train it further
 ROUNDS = 4  # of training on all texts
@@ -61,21 +62,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class CorpusModel:
     """What the scoring tasks need; its size does not depend on the corpus.
 
-    ``common``: log10(count + 1) of the common words.  ``outputs``: each
-    subword's output.  ``within``: log10 of a subword's share of its output.
+    ``common``: log10(count + 1) of the common words.
     """
 
     tokens: int
     distinct: int
     common: dict[bytes, float]
     tokenizer: str
-    outputs: np.ndarray
-    within: np.ndarray
     attention: AttentionModel
 
     @property
     def end(self) -> int:
-        return int(self.outputs[-1])
+        return len(self.attention.outputs) - 1
 
 
 def _encoded(tokenizer: str) -> Callable:
@@ -142,33 +140,60 @@ def _follows(pairs: np.ndarray) -> np.ndarray:
     return np.log(joint / joint.sum(axis=1, keepdims=True))
 
 
-def _learned(shared, outputs: np.ndarray, rate: float) -> Callable:
-    """How a task's texts change the weights, times the number of their subwords, and that number."""
+def shared_outputs(uses: np.ndarray) -> np.ndarray:
+    """Each subword's output, given their frequencies; the end, the last subword, has the last output.
+
+    The rarer subwords are, the more of them share an output, so that few
+    have to be told apart where many are looked for.
+    """
+    order, rest = np.argsort(-uses[:-1], kind="stable"), OUTPUTS - 1 - OWN_OUTPUTS
+    ranks = np.arange(len(order))
+    roots = np.sqrt(np.maximum(ranks, OWN_OUTPUTS))
+    first, last = math.sqrt(OWN_OUTPUTS), math.sqrt(len(order))
+    outputs = np.full(len(uses), OUTPUTS - 1, np.int64)
+    outputs[order] = np.where(ranks < OWN_OUTPUTS, ranks, OWN_OUTPUTS + ((roots - first) * rest / (last - first)).astype(np.int64))
+    return outputs
+
+
+def _weights_of(model: AttentionModel, uses: np.ndarray) -> dict[str, np.ndarray]:
+    """What each weight counts in the mean of several models, given the numbers of subwords they have seen."""
+    own = {"embedding": uses, "member": uses[np.argsort(model.rank)]}
+    return {name: own[name][:, None] if name in own else uses.sum() for name in model.weights}
+
+
+def _learned(shared, rate: float) -> Callable:
+    """How a task's texts change the weights, times the numbers of subwords that count for them, and these numbers."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        model, size = copy.deepcopy(shared.value), 0
-        for texts in _some_texts(batches, len(outputs)):
-            model.train_once([outputs[ids] for ids in texts], OUTPUTS - 1, rate)
-            size += sum(map(len, texts)) + len(texts)
-        change = np.concatenate([(w - shared.value.weights[name]).ravel() for name, w in model.weights.items()])
-        return np.append(np.rint(change.astype(np.float64) * size * FRACTION), size)
+        model = copy.deepcopy(shared.value)
+        size = len(model.outputs)
+        uses = np.zeros(size, np.int64)
+        for texts in _some_texts(batches, size):
+            model.train_once(texts, size - 1, rate)
+            uses += np.bincount(np.concatenate(texts), minlength=size)
+            uses[-1] += len(texts)
+        counts = _weights_of(model, uses)
+        change = [np.rint((w - shared.value.weights[name]).astype(np.float64) * counts[name] * FRACTION).ravel() for name, w in model.weights.items()]
+        return np.concatenate([*change, uses])
 
     return learn
 
 
-def train_on_all(model: AttentionModel, encoded: DataFrame, outputs: np.ndarray) -> None:
+def train_on_all(model: AttentionModel, encoded: DataFrame) -> None:
     """Train ``model`` on every text once.
 
     In each round all tasks start from the same weights and train on their own
-    texts; the round ends with the mean of their weights by numbers of subwords.
+    texts; the round ends with the mean of their weights by numbers of
+    subwords.  What belongs to one subword counts by how often a task has seen it.
     """
-    length = sum(w.size for w in model.weights.values()) + 1
+    size = len(model.outputs)
+    length = sum(w.size for w in model.weights.values()) + size
     for k in range(ROUNDS):
         shared = encoded.sparkSession.sparkContext.broadcast(model)
-        total = array_total(encoded.where(F.col("round") == k), _learned(shared, outputs, RATE * (1 - k / ROUNDS)), length)
-        change, at = total[:-1] / (FRACTION * max(1, total[-1])), 0
-        for w in model.weights.values():
-            w += change[at : at + w.size].reshape(w.shape).astype(np.float32)
+        total = array_total(encoded.where(F.col("round") == k), _learned(shared, RATE * (1 - k / ROUNDS)), length)
+        counts, at = _weights_of(model, total[-size:]), 0
+        for name, w in model.weights.items():
+            w += (total[at : at + w.size].reshape(w.shape) / (FRACTION * np.maximum(1, counts[name]))).astype(np.float32)
             at += w.size
 
 
@@ -182,18 +207,13 @@ def fit_corpus(training: DataFrame, folder: str, tokenizer: str) -> tuple[Corpus
     size = word_encoder_of(tokenizer).size + 1  # the last id is the end
     encoded = saved(training.mapInArrow(_encoded(tokenizer), "round int, draw double, ids binary"), folder, "subwords")
     uses = array_total(encoded, _uses(size), size)
-    leading = np.argsort(-uses[:-1], kind="stable")[: OUTPUTS - 2]
-    outputs = np.full(size, OUTPUTS - 2, np.int64)  # the shared output
-    outputs[leading] = np.arange(len(leading))
-    outputs[-1] = OUTPUTS - 1
-    tail = outputs == OUTPUTS - 2
-    within = np.where(tail, np.log10((uses + 1) / (uses[tail] + 1).sum()), 0)
-
-    model = AttentionModel(_follows(array_total(encoded, _pairs(outputs), OUTPUTS * OUTPUTS).reshape(OUTPUTS, OUTPUTS)))
+    outputs = shared_outputs(uses)
+    pairs = array_total(encoded, _pairs(outputs), OUTPUTS * OUTPUTS).reshape(OUTPUTS, OUTPUTS)
+    model = AttentionModel(_follows(pairs), outputs=outputs, uses=uses)
     first = encoded.where(F.col("draw") * int(uses[-1]) < FIRST_TEXTS).select("ids").toArrow().to_batches()
-    model.train([outputs[ids] for texts in _some_texts(first, size) for ids in texts], OUTPUTS - 1)
-    train_on_all(model, encoded, outputs)
-    return CorpusModel(int(totals.tokens), int(totals.distinct), logs, tokenizer, outputs, within, model), words
+    model.train([ids for texts in _some_texts(first, size) for ids in texts], size - 1)
+    train_on_all(model, encoded)
+    return CorpusModel(int(totals.tokens), int(totals.distinct), logs, tokenizer, model), words
 
 
 def score_texts(docs: DataFrame, training: DataFrame, folder: str, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -278,12 +298,8 @@ def text_scores(model: CorpusModel, texts: list[tuple[np.ndarray, np.ndarray]],
     The rest of the weight goes to the common words by their frequency, which
     subwords do not remember.
     """
-    inputs, targets, valid, first, _ = windows([model.outputs[ids] for ids, _ in texts], model.end)
-    found = np.empty(targets.shape)
-    for at in range(0, len(inputs), 64):
-        span = slice(at, at + 64)
-        found[span] = model.attention.log_probabilities(inputs[span], targets[span], first[span])
-    each = found[valid] / math.log(10) + np.concatenate([x for ids, _ in texts for x in (model.within[ids], (0.0,))])
+    inputs, targets, valid, first, _ = windows([ids for ids, _ in texts], model.end)
+    each = model.attention.log_probabilities(inputs, targets, first)[valid] / math.log(10)
     sizes = np.concatenate([x for _, own in texts for x in (own, (1,))])
     ends = np.cumsum(sizes)
     sums = np.concatenate([[0], np.cumsum(each)])

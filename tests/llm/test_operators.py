@@ -202,6 +202,24 @@ def test_order_of_words_is_learned_from_all_texts(spark, folder, monkeypatch):
     assert found[0].score > found[1].score + 5
 
 
+def test_rare_subwords_are_seen_and_predicted_in_context():
+    outputs = np.array([0, 1, 1, 1, 1, 2])  # 1 to 4 share an output, 5 is the end
+    model = attention.AttentionModel(np.log(np.full((3, 3), 1 / 3)), outputs=outputs, uses=np.full(6, 10))
+    text = np.array([1, 2, 3, 4] * 50)
+    model.train([text] * 4, 5, steps=300)
+    inputs, targets, valid, first, _ = attention.windows([text], 5)
+    assert np.exp(model.log_probabilities(inputs, targets, first)[valid][1:-1]).mean() > 0.7
+    every = np.repeat(np.arange(6)[:, None], attention.BLOCK, axis=1)
+    same = np.repeat(inputs[1:2], 6, axis=0)
+    assert np.exp(model.log_probabilities(same, every, np.zeros(6, bool))).sum(axis=0) == pytest.approx(np.ones(attention.BLOCK), rel=1e-3)
+
+
+def test_every_subword_has_an_output():
+    outputs = lm_scoring.shared_outputs(np.arange(50_258))
+    assert set(outputs) == set(range(lm_scoring.OUTPUTS)) and (outputs == outputs[-1]).sum() == 1
+    assert np.bincount(outputs).max() < 2000
+
+
 def test_attention_gradients_and_training():
     rng = np.random.default_rng(0)
     model = attention.AttentionModel(np.full((6, 6), -math.log(6)))
