@@ -151,14 +151,16 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, folder: str, id_col: st
     )
 
 
-def _matcher(folder: str, names: list[str]) -> Callable:
+def _matcher(folder: str, names: list[str], only_clean: bool = False) -> Callable:
+    """Judges each row; with ``only_clean`` the rows that are not contaminated pass as they are."""
+
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         only = WindowIndex(folder, names[0]) if len(names) == 1 else None
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 some = batch.slice(at, 2000)
-                docs = [hashes.of(alphanumeric_words(text.as_py())) for text in some["text"]]
+                docs = [hashes.of(alphanumeric_words(text.as_py())) for text in some["text"].cast(pa.binary())]
                 hit = [np.zeros(len(words) + 1, np.int64) for words in docs]  # +1 where a window starts, -1 behind its end
                 items: list[set[str]] = [set() for _ in docs]
                 for name in names:
@@ -170,6 +172,10 @@ def _matcher(folder: str, names: list[str]) -> Callable:
                             np.add.at(edges, starts + index.size[windows], -1)
                             own.update(item for w in set(windows.tolist()) for item in index.items[w])
                 counts = [int((np.cumsum(edges) > 0).sum()) for edges in hit]
+                if only_clean:
+                    clean = [not n or 20 * n < len(words) for n, words in zip(counts, docs, strict=True)]
+                    yield some.filter(pa.array(clean, pa.bool_()))
+                    continue
                 columns = [
                     some["doc_id"],
                     pa.array([len(words) for words in docs], pa.int64()),
@@ -184,7 +190,6 @@ def _matcher(folder: str, names: list[str]) -> Callable:
 def without_benchmark(docs: DataFrame, items: DataFrame, folder: str) -> DataFrame:
     """The documents that are not contaminated, with all their columns.
 
-    Documents with the id of a contaminated one go with it; a null id stays.
+    Each row is judged by its own text where it is read, whatever its id.
     """
-    judged = benchmark_overlap(docs, items, folder).where("contaminated").select("doc_id").distinct()
-    return docs.join(judged, "doc_id", "left_anti")
+    return docs.mapInArrow(_matcher(folder, benchmark_windows(items, folder), only_clean=True), docs.schema)

@@ -207,10 +207,13 @@ def similar_groups(docs: DataFrame, folder: str, words: int = 5, percent: int =
 
 
 def one_of_each_group(docs: DataFrame, folder: str, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies of smaller id, with all their columns.
+    """One document of each group of near copies, with all its columns.
 
-    Rows that share a document id count as one document; equal rows of it are
-    kept once.  Rows without an id stay.
+    It is the one of the smallest id; those without an id come last.  Rows are
+    told apart by a key of their own, so ids may repeat or be null.
     """
-    copies = similar_groups(docs, folder, words, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    keyed = saved(docs.withColumn("_row", F.monotonically_increasing_id()), folder, "rows")
+    groups = similar_groups(keyed, folder, words, percent, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return keyed.join(first.select("_row"), "_row", "left_semi").select(*docs.columns)

@@ -128,6 +128,17 @@ def test_similar_groups_equal_comparing_all_pairs(spark, folder, words, percent)
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == [(len(s), g) for s, g in zip(sets, group, strict=True)]
 
 
+def test_rows_are_dropped_by_their_own_text_whatever_their_ids(spark, folder):
+    text, other = " ".join(WORDS), "rivers bend slowly toward some distant unseen shore"
+    rows = [(7, text), (7, text), (None, text), (7, other), (3, LONG), (None, other), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = similarity_join.one_of_each_group(docs, folder).collect()
+    assert Counter(map(tuple, left)) == Counter([(7, text), (7, other), (3, LONG), (None, None)])
+    items = spark.createDataFrame([(1, text)], "item_id long, text string")
+    clean = decontaminate.without_benchmark(docs, items, folder + "-items").collect()
+    assert Counter(map(tuple, clean)) == Counter([(7, other), (None, other), (None, None)])
+
+
 def test_components_of_a_long_chain(spark, folder):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 90)], "a long, b long")
     found = {r.node: r.component for r in components.connected(links, folder).collect()}
