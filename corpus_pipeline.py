@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes ``(spark, docs, folder)`` and returns what is left of the
-documents; the last one returns packed pieces.
+documents; the last one returns packed pieces with their token ids.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Fill training sequences with what is left."""
-    return packing.pack_documents(docs, run_dir(spark, "packed"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    return packing.pack_documents(docs, run_dir(spark, "packed"), tokenizer_file("byte_bpe_50k.json"), end_id=0, with_ids=True)
 
 
 STAGES = [

@@ -79,13 +79,12 @@ def pack_documents(docs: DataFrame, folder: str, tokenizer: str, end_id: int, ca
     A document is its text's ids and ``end_id``; a null text has only the end
     id.  Only documents longer than ``capacity`` are cut: their first piece
     takes the remainder, the others are full.  Columns: doc_id, piece, start
-    (ids of the document before the piece), length, ids_crc32 (of the ids as
-    little-endian unsigned 32-bit integers), sequence_id, offset, and the ids
-    if asked for.  Rows that share a document id are packed each on its own.
+    (ids of the document before the piece), length, ids_crc32 (of the packed ids
+    as little-endian unsigned 32-bit integers), the ids if asked for,
+    sequence_id and offset.  Rows that share a document id are packed each on its own.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
-    pieces = rows.mapInArrow(_cutter(tokenizer, end_id, capacity, with_ids), schema)
+    pieces = rows.mapInArrow(_cutter(tokenizer, end_id, capacity), "doc_id long, piece int, start long, length long, ids binary")
     pieces = saved(pieces.withColumn("row", F.monotonically_increasing_id()), folder, "pieces")
     histogram = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
     groups = 1 + sum(histogram.values()) // RANK_GROUP
@@ -95,33 +94,33 @@ def pack_documents(docs: DataFrame, folder: str, tokenizer: str, end_id: int, ca
     place = Window.partitionBy("length", "part").orderBy("row")
     ranked = dealt.withColumn("place", F.row_number().over(place)).join(bases, ["length", "part"])
     ranked = ranked.withColumn("rank", F.col("base") + F.col("place") - 1)
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
-    out = ranked.select(*columns, "rank")
-    kinds = [f"{c} {t}" for c, t in out.dtypes if c != "rank"]
-    return out.mapInArrow(_placer(plan_sequences(histogram, capacity)), ", ".join([*kinds, "sequence_id long", "offset long"]))
+    out = ranked.select("doc_id", "piece", "start", "length", "ids", "rank")
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, " + "ids array<int>, " * with_ids + "sequence_id long, offset long"
+    return out.mapInArrow(_placer(plan_sequences(histogram, capacity), with_ids), schema)
 
 
-def _cutter(tokenizer: str, end_id: int, capacity: int, with_ids: bool) -> Callable:
+def _cutter(tokenizer: str, end_id: int, capacity: int) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(tokenizer)
+        kind = np.promote_types(encoder.dtype, np.min_scalar_type(end_id))
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 out = []
                 some = batch.slice(at, 1000)
                 for doc, text in zip(some["doc_id"].to_pylist(), some["text"], strict=True):
-                    ids = np.append(encoder.encode(text.as_py()).astype("<u4"), np.uint32(end_id)).astype("<u4")
+                    ids = np.append(encoder.encode(text.as_py()), kind.type(end_id)).astype(kind)
                     cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                        out.append((doc, k, a, b - a, zlib.crc32(ids[a:b]), ids[a:b].astype("i4") if with_ids else None))
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()))
-                names = ("doc_id", "piece", "start", "length", "ids_crc32", "ids")
+                        out.append((doc, k, a, b - a, ids[a:b].tobytes()))
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                names = ("doc_id", "piece", "start", "length", "ids")
                 columns = list(zip(*out, strict=True)) or [()] * len(names)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
 
     return cut
 
 
-def _placer(plan: list[tuple[int, dict[int, int]]]) -> Callable:
+def _placer(plan: list[tuple[int, dict[int, int]]], with_ids: bool) -> Callable:
     """Finds each piece's sequence: the plan hands out the ranks of a length in order."""
     runs: dict[int, list[tuple[int, int, int, int]]] = {}  # by length: first rank, copies a sequence, first sequence, offset
     used: dict[int, int] = {}
@@ -136,7 +135,7 @@ def _placer(plan: list[tuple[int, dict[int, int]]]) -> Callable:
     tables = {length: np.array(r, np.int64).T for length, r in runs.items()}
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
             lengths, ranks = batch["length"].to_numpy(), batch["rank"].to_numpy()
             sequences, offsets = np.empty_like(ranks), np.empty_like(ranks)
             order = np.argsort(lengths, kind="stable")
@@ -146,7 +145,12 @@ def _placer(plan: list[tuple[int, dict[int, int]]]) -> Callable:
                 into = ranks[own] - first[k]
                 sequences[own] = sequence[k] + into // copies[k]
                 offsets[own] = offset[k] + into % copies[k] * lengths[own]
-            kept = batch.drop_columns(["rank"])
-            yield kept.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
+            ids = [np.frombuffer(own.as_py(), f"<u{len(own.as_py()) // n}").astype("<u4") for own, n in zip(batch["ids"], lengths.tolist(), strict=True)]
+            out = {name: batch[name] for name in ("doc_id", "piece", "start", "length")}
+            out["ids_crc32"] = pa.array([zlib.crc32(own) for own in ids], pa.int64())
+            if with_ids:
+                edges = np.append(0, np.cumsum(lengths)).astype(np.int32)
+                out["ids"] = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(ids).view(np.int32)))
+            yield pa.RecordBatch.from_pydict(out | {"sequence_id": pa.array(sequences), "offset": pa.array(offsets)})
 
     return place

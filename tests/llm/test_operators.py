@@ -5,11 +5,13 @@ from __future__ import annotations
 import itertools
 import math
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from orbitguard.llm import attention, chat_format, components, decontaminate, language_id, lm_scoring, packing, similarity_join, token_files, url_filter, vector_search, warc
 from orbitguard.llm.subwords import SubwordEncoder, WordEncoder, tokenizer_file
 
@@ -161,6 +163,13 @@ def test_packing_fills_sequences_without_gaps(spark, docs, folder):
     assert packing.fullest({7: 2, 5: 1, 4: 3}, 13) == {5: 1, 4: 2}
 
 
+def test_packed_training_sequences_hold_their_token_ids(spark, docs):
+    rows = corpus_pipeline.pack(spark, docs, "").collect()
+    encoder = SubwordEncoder(tokenizer_file("byte_bpe_50k.json"))
+    assert {r.doc_id: r.ids for r in rows} == {i: [*encoder.encode(t).tolist(), 0] for i, t in enumerate(TEXTS)}
+    assert all(r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4")) for r in rows)
+
+
 def test_nearest_vectors_with_ties_and_unusable_rows(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, rng.normal(size=16).tolist()) for i in range(300)]
