@@ -104,7 +104,8 @@ def calibrated(model: LanguageModel, shares: np.ndarray, labels: np.ndarray, los
     model.temperature = min(np.geomspace(0.25, 8, 26), key=loss)
     odds = model.probabilities(shares)
     right = odds.max(axis=1)[odds.argmax(axis=1) == labels]
-    model.least_score = min(0.5, float(np.quantile(right, lost))) if len(right) else 0.0
+    # A text that is wrong with a smaller probability than ``lost`` is never rejected.
+    model.least_score = min(1 - lost, float(np.quantile(right, lost))) if len(right) else 0.0
     return model
 
 

@@ -199,6 +199,17 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_texts_of_an_unlearned_language_are_rejected(spark):
+    rng = np.random.default_rng(1)
+    vocabulary = {"aa": "kala suomi talvi järvi metsä yö".split(), "bb": "stone river winter forest night".split(), "cc": "žluťoučký kůň úpěl ďábelské ódy příliš".split()}
+    rows = [(i, " ".join(rng.choice(vocabulary[lang], 12)), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_languages(table.where("lang != 'cc' and doc_id % 4 != 1"))
+    found = language_id.name_languages(table.where("doc_id % 4 = 1"), model).collect()
+    accepted = Counter(rows[r.doc_id][2] for r in found if r.accepted)
+    assert accepted["aa"] + accepted["bb"] >= 0.98 * 200 and accepted["cc"] <= 5
+
+
 def test_word_frequencies_and_scores(spark, docs, folder):
     training = docs.where("doc_id % 2 = 0")
     found = by_id(lm_scoring.score_texts(docs.union(docs.where("doc_id = 9")), training, folder, tokenizer_file("byte_bpe_50k.tiktoken")))
