@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitguard.llm import decontaminate, language_id, lm_scoring, packing, similarity_join, token_files, url_filter, vector_search, warc
+from orbitguard.llm import decontaminate, fill_in_middle, filter_audit, language_id, lm_scoring, packing, personal_data, similarity_join, token_files, url_filter, vector_search, warc
 from orbitguard.llm.subwords import tokenizer_file
 from orbitguard.session import run_dir
 from orbitguard.sources.tables import load
@@ -78,3 +78,28 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = load(spark, folder, "documents")
     scored = lm_scoring.score_texts(docs, docs.where(~in_fold(7, 2)), run_dir(spark, "scoring"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return scored.select("doc_id", in_fold(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-middle training text: where it is cut, its output's digest and that of the text restored from it."""
+    return fill_in_middle.output_digests(fill_in_middle.output_pieces(load(spark, folder, "documents")))
+
+
+def document_filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove, keep and duplicate of each other's work, in every order and language."""
+    flagged = filter_audit.document_failures(load(spark, folder, "documents"), load(spark, folder, "labels"))
+    good, toxic = F.col("quality") == 1, F.col("toxic") == 1
+    return filter_audit.filter_interactions(flagged, filter_audit.FILTERS, F.col("lang"), good, toxic, F.col("documents"))
+
+
+def _is_kind(kind: str):
+    return lambda span: span["kind"] == kind
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how many spans of each kind the patterns find, and all spans."""
+    found = personal_data.personal_data(load(spark, folder, "documents"), personal_data.train())
+    by_pattern = F.filter("spans", lambda s: ~s["added"])
+    counts = [F.size(F.filter(by_pattern, _is_kind(kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    digest = F.sha2(personal_data.span_list(by_pattern).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), personal_data.span_list(F.col("spans")).alias("spans"))
