@@ -108,6 +108,18 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return FileRun(spark, folder).run_summary()
 
 
+def write_audit_files(lines: DataFrame, path: str) -> None:
+    """Write each batch's audit lines as one text file, by source_file and batch_no."""
+    (
+        lines.repartition("source_file", "batch_no")
+        .sortWithinPartitions("source_file", "batch_no", "line_no")
+        .select("source_file", "batch_no", "line")
+        .write.mode("overwrite")
+        .partitionBy("source_file", "batch_no")
+        .text(path)
+    )
+
+
 def write_file_run(run: FileRun, out_dir: str, audit: bool = True) -> dict[str, str]:
     """Run every file and write its logs, audit files and summary.
 
@@ -133,15 +145,7 @@ def write_file_run(run: FileRun, out_dir: str, audit: bool = True) -> dict[str,
         .text(paths["logs"])
     )
     if audit:
-        (
-            run.batch_audit()
-            .repartition("source_file", "batch_no")
-            .sortWithinPartitions("source_file", "batch_no", "line_no")
-            .select("source_file", "batch_no", "line")
-            .write.mode("overwrite")
-            .partitionBy("source_file", "batch_no")
-            .text(paths["audit"])
-        )
+        write_audit_files(run.batch_audit(), paths["audit"])
     run.run_summary().write.mode("overwrite").parquet(paths["summary"])
     return paths
 

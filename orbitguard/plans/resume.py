@@ -13,6 +13,10 @@ The next run reads only lines after the stop, puts the held-back readings in
 front of them, numbers frames on from the written ones, judges readings from
 the saved states and numbers log lines on from the saved counts.  Together the
 runs write exactly the lines of one uninterrupted run.
+
+Audit files stop and resume in the same way, by whole batches: the readings of
+each file's open batch are saved with the number of batches closed before it,
+and the next run puts them in front of its own.
 """
 
 from __future__ import annotations
@@ -21,13 +25,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from orbitguard.operators import batching
 from orbitguard.operators import frames as fr
 from orbitguard.operators import monitoring as mon
 from orbitguard.operators.joins import lookup_join
 from orbitguard.operators.series import rule_state, series_state
+from orbitguard.plans.file_jobs import write_audit_files
 from orbitguard.plans.file_run import FileRun, number_frames
+from orbitguard.session import kept, run_dir
+from orbitguard.sinks import logs
+from orbitguard.sources import catalog as cat
+from orbitguard.sources import rules as ru
 from orbitguard.sources import telemetry as tm
+from orbitguard.sources.tables import load
 
 VALID_COLUMNS = ("source_file", "spacecraft_id", "seq", "ts", "sensor_id", "value")
 STATE_SCHEMAS = {
@@ -35,6 +47,7 @@ STATE_SCHEMAS = {
     "series_state": "source_file string, sensor_id string, readings long, last_ts string, last_value double",
     "rule_state": "source_file string, sensor_id string, rule_idx int, last_calm long",
     "progress": "source_file string, frames_written long, valid_data_lines long, alarms_lines long",
+    "open_batches": "source_file string, spacecraft_id string, seq long, ts string, sensor_id string, value double, closed_batches long",
 }
 
 
@@ -127,21 +140,77 @@ def run_part(
     return paths
 
 
+def audit_part(
+    spark: SparkSession,
+    lines: DataFrame,
+    catalog: DataFrame,
+    out_dir: str,
+    state_dir: str | None = None,
+    final: bool = True,
+    batch_size: int = batching.DEFAULT_BATCH_SIZE,
+    flushed_at: str = logs.DEFAULT_FLUSHED_AT,
+) -> dict[str, str]:
+    """Write the audit files of the batches that close within ``lines``, continuing from ``state_dir`` when given.
+
+    A file's last frame may still grow, so the batch that holds it stays open
+    until the ``final`` part.  Writes ``audit_lines`` (source_file, batch_no, line_no,
+    line), the text files under ``audit`` and, unless ``final``, ``state/open_batches``.
+    """
+    paths = {"audit_lines": os.path.join(out_dir, "audit_lines"), "audit": os.path.join(out_dir, "audit"), "state": os.path.join(out_dir, "state")}
+    before = kept(_state(spark, state_dir, "open_batches"), "open_batches")
+    valid = tm.valid_lines(tm.classify_lines(tm.telemetry_scan(lines))).select(*VALID_COLUMNS)
+    readings = kept(number_frames(before.select(*VALID_COLUMNS).unionByName(valid)), "numbered")
+    frames = readings.groupBy("source_file", "frame_no").agg(F.count("*").alias("n_readings"))
+    # An open batch begins where the last one closed, so its readings alone give its fill.
+    local = kept(batching.count_batches(frames, batch_size), "batches")
+    closed = before.groupBy("source_file").agg(F.max("closed_batches").alias("_closed"))
+    numbered = lookup_join(local, closed, ["source_file"], "left").select(
+        "source_file", "frame_no", (F.col("batch_no") + F.coalesce("_closed", F.lit(0))).alias("batch_no")
+    )
+    if not final:
+        last = local.groupBy("source_file").agg(F.max(F.struct("frame_no", "batch_no"))["batch_no"].alias("_open"))
+        last = lookup_join(last, closed, ["source_file"], "left").select("source_file", (F.col("_open") + F.coalesce("_closed", F.lit(0))).alias("_open"))
+        numbered = kept(lookup_join(numbered, last, ["source_file"]), "labelled")
+        held = readings.join(numbered.where("batch_no = _open"), ["source_file", "frame_no"])
+        held.select(*VALID_COLUMNS, (F.col("_open") - 1).alias("closed_batches")).write.parquet(os.path.join(paths["state"], "open_batches"))
+        numbered = numbered.where("batch_no < _open").drop("_open")
+    run = FileRun(spark, out_dir, catalog=catalog)
+    run.readings, run.batches = mon.resolve_sensors(readings, catalog), numbered
+    run.batch_audit(flushed_at).write.parquet(paths["audit_lines"])
+    write_audit_files(spark.read.parquet(paths["audit_lines"]), paths["audit"])
+    return paths
+
+
+def lines_by_part(spark: SparkSession, folder: str, out_dir: str, stop: int | None = None) -> list[DataFrame]:
+    """Each export file's lines up to line ``stop`` (by default half of them), and the lines after it.
+
+    The two are stored apart, as if the second had landed after the stop: the
+    run that reads one never opens the other.
+    """
+    lines = load(spark, folder, "telemetry_lines")
+    sizes = lines.groupBy("source_file").agg(F.floor(F.count("*") / 2).alias("_stop"))
+    after = F.col("line_no") > (F.col("_stop") if stop is None else F.lit(stop))
+    lookup_join(lines, sizes, ["source_file"]).withColumn("_part", after.cast("int")).drop("_stop").write.partitionBy("_part").parquet(out_dir)
+    stored = spark.read.schema(StructType([*lines.schema, StructField("_part", IntegerType())])).parquet(out_dir)
+    return [stored.where(F.col("_part") == part).drop("_part") for part in (0, 1)]
+
+
+def resumed_batch_audit(spark: SparkSession, folder: str, stop: int | None = None, batch_size: int = batching.DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Stop every file run part way, resume it from the saved batches, and return all audit lines."""
+    root = run_dir(spark, "resumed_batch_audit")
+    catalog = kept(cat.sensor_catalog(load(spark, folder, "sensor_yaml_lines")), "catalog")
+    first, rest = lines_by_part(spark, folder, os.path.join(root, "lines"), stop)
+    part1 = audit_part(spark, first, catalog, os.path.join(root, "part-1"), final=False, batch_size=batch_size)
+    part2 = audit_part(spark, rest, catalog, os.path.join(root, "part-2"), state_dir=part1["state"], batch_size=batch_size)
+    return spark.read.parquet(part1["audit_lines"]).unionByName(spark.read.parquet(part2["audit_lines"]))
+
+
 def resume_file_run(spark: SparkSession, folder: str) -> DataFrame:
     """Stop every file run after half its lines, resume from the saved state, and return all log lines."""
-    from orbitguard.session import kept, run_dir
-    from orbitguard.sources import catalog as cat
-    from orbitguard.sources import rules as ru
-    from orbitguard.sources.tables import load
-
     root = run_dir(spark, "resume_file_run")
-    lines = load(spark, folder, "telemetry_lines")
     catalog = kept(cat.sensor_catalog(load(spark, folder, "sensor_yaml_lines")), "catalog")
     rules = kept(ru.rule_catalog(load(spark, folder, "rule_files")), "rules")
-    sizes = lines.groupBy("source_file").agg(F.floor(F.count("*") / 2).alias("_stop"))
-    marked = lookup_join(lines, sizes, ["source_file"])
-    first = marked.where(F.col("line_no") <= F.col("_stop")).drop("_stop")
-    rest = marked.where(F.col("line_no") > F.col("_stop")).drop("_stop")
+    first, rest = lines_by_part(spark, folder, os.path.join(root, "lines"))
     part1 = run_part(spark, first, catalog, rules, os.path.join(root, "part-1"), final=False)
     part2 = run_part(spark, rest, catalog, rules, os.path.join(root, "part-2"), state_dir=part1["state"], final=True)
     return spark.read.parquet(part1["log_lines"]).unionByName(spark.read.parquet(part2["log_lines"]))

@@ -42,12 +42,12 @@ def audit_reading_line(ts: Column, sensor_id: Column, known: Column, value: Colu
     return F.concat_ws(",", ts, F.when(known, sensor_id).otherwise(F.lit(UNKNOWN_SENSOR)), audit_value_text(value))
 
 
-def audit_header_lines(batches: DataFrame, flushed_at: str = DEFAULT_FLUSHED_AT) -> DataFrame:
+def audit_header_lines(batches: DataFrame, flushed_at: str = DEFAULT_FLUSHED_AT, strategy: str = "COUNT") -> DataFrame:
     """The three header lines of each batch; ``batches`` has source_file, batch_no, readings."""
     first = F.concat(
         F.lit("# Batch "),
         F.format_string("%03d", F.col("batch_no")),
-        F.lit(" | Strategy: COUNT | Size: "),
+        F.lit(f" | Strategy: {strategy} | Size: "),
         F.col("readings").cast("string"),
         F.lit(" records"),
     )

@@ -23,7 +23,7 @@ from orbitguard.plans.file_jobs import write_file_run
 from orbitguard.plans.file_run import FileRun
 from orbitguard.sources import readings as rd
 from orbitguard.sources import telemetry as tm
-from orbitguard.streaming.release import DEFAULT_LATENESS_SECONDS, Release
+from orbitguard.streaming.release import AUDIT, DEFAULT_LATENESS_SECONDS, OUTPUTS, Release
 
 READINGS_SCHEMA = (
     "reading_id long, spacecraft_id string, sensor_id string, ts timestamp, value double, "
@@ -58,15 +58,17 @@ def run_release(
     files_per_trigger: int = 1,
     processing_time: str | None = None,
     drain: bool = True,
+    audit: bool = False,
 ) -> Release:
     """Stream delivered readings through the event-time release of the monitor.
 
     With ``processing_time`` (for example ``"5 seconds"``) each interval's new
     rows form one micro-batch; otherwise all available files are processed
     ``files_per_trigger`` at a time.  ``drain`` then releases every frame still
-    held back, as at the end of the input.
+    held back, as at the end of the input.  ``audit`` also writes an audit file
+    for each batch of released frames; the other results are the same without.
     """
-    release = Release(spark, root, catalog, rules, lateness_seconds)
+    release = Release(spark, root, catalog, rules, lateness_seconds, OUTPUTS + (AUDIT,) * audit)
     writer = _readings_stream(spark, landing, files_per_trigger).writeStream.foreachBatch(release.process).option(
         "checkpointLocation", _checkpoint(root)
     )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from compare import assert_same, spark_rows
+import pytest
+from compare import assert_same, duck_rows, spark_rows
 from folders import data_dir
 from pyspark.sql import functions as F
 
-from orbitguard.plans import diff_jobs, file_jobs, merge_jobs, resume, table_jobs
+from orbitguard.plans import diff_jobs, file_jobs, file_sql, merge_jobs, resume, table_jobs
 from orbitguard.sources import rules as ru
 from orbitguard.sources.tables import load
 
@@ -34,6 +35,13 @@ def test_second_merge_changes_nothing(spark, tmp_path):
     assert_same(spark_rows(got), spark_rows(table_jobs.base_alarms(spark, folder)), "merged odd table")
 
 
+@pytest.mark.parametrize("stop,batch_size", [(None, 1000), (1, 1000), (700, 40)])
+def test_resumed_batch_audit_equals_one_run(spark, stop, batch_size):
+    folder = data_dir("sf0.001")
+    want = duck_rows(file_sql.BATCH_AUDIT_SQL, folder) if batch_size == 1000 else spark_rows(file_jobs.batch_audit(spark, folder, batch_size))
+    assert_same(spark_rows(resume.resumed_batch_audit(spark, folder, stop, batch_size)), want, "resumed audit")
+
+
 def test_resumed_file_run_equals_one_run(spark):
     folder = data_dir("odd")
     assert_same(spark_rows(resume.resume_file_run(spark, folder)),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 import os
+from pathlib import Path
 
 import numpy as np
 from compare import assert_same, spark_rows
@@ -70,9 +71,9 @@ def test_release_stream_with_tight_lateness_across_a_restart(spark, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "run")
     half = len(rows) // 2
     _land(spark, rows[:half], landing, 2)
-    jobs.run_release(spark, landing, root, catalog, rules, lateness_seconds=30, drain=False)
+    jobs.run_release(spark, landing, root, catalog, rules, lateness_seconds=30, drain=False, audit=True)
     _land(spark, rows[half:], landing, 2)
-    release = jobs.run_release(spark, landing, root, catalog, rules, lateness_seconds=30)
+    release = jobs.run_release(spark, landing, root, catalog, rules, lateness_seconds=30, audit=True)
 
     # A row below the watermark is quarantined on arrival and never judged, so
     # the stream equals the batch run over the readings it accepted.
@@ -88,6 +89,27 @@ def test_release_stream_with_tight_lateness_across_a_restart(spark, tmp_path):
     # Each frame is written once, whole.
     frames = got_monitor.groupBy("spacecraft_id", "ts").count().where("count > 1").count()
     assert frames == 0
+    _check_audit_files(release, [r for r in rows if r[0] in accepted], catalog)
+
+
+def _check_audit_files(release, accepted, catalog):
+    """Every accepted reading stands in exactly one audit file, under a header with the file's number and size."""
+    readings = {r[0]: r for r in accepted}
+    audit = release.result("audit").collect()
+    assert sorted(r.reading_id for r in audit) == sorted(readings)
+    known = {(r.spacecraft_id, r.sensor_id) for r in catalog.collect()}
+    batches = {}
+    for r in sorted(audit, key=lambda r: (r.batch_no, readings[r.reading_id][3], readings[r.reading_id][1], r.reading_id)):
+        _, craft, sensor, ts, value, *_ = readings[r.reading_id]
+        name = sensor if (craft, sensor) in known else "UNKNOWN"
+        assert r.line == f"{ts:%Y-%m-%dT%H:%M:%S.%f}Z,{name},{value:g}"
+        batches.setdefault(r.batch_no, []).append(r.line)
+    assert sorted(batches) == list(range(1, len(batches) + 1)) and len(batches) > 2
+    for number, lines in batches.items():
+        parts = sorted(Path(release.path("audit_files"), f"batch_no={number}").glob("part-*"))
+        text = "".join(part.read_text() for part in parts).splitlines()
+        assert text[0] == f"# Batch {number:03} | Strategy: TIME | Size: {len(lines)} records"
+        assert text[1].startswith("# Flushed at: 2") and text[2] == "timestamp,sensor_id,value" and text[3:] == lines
 
 
 def test_release_stream_with_generous_lateness_equals_batch(spark, tmp_path):
