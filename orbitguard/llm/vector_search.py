@@ -30,18 +30,17 @@ def rotation(size: int, seed: int = 11) -> np.ndarray:
 def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed sign bits, the vectors' lengths, and the cosine between each vector and its bits."""
     turned = vectors.astype(np.float64) @ rotation(vectors.shape[1])
-    lengths = np.linalg.norm(turned, axis=1)
-    cosines = np.abs(turned).sum(axis=1) / (lengths * np.sqrt(vectors.shape[1]))
-    return np.packbits(turned > 0, axis=1), lengths, cosines
+    largest = np.abs(turned).max(axis=1)  # squares of very large or small values would be lost
+    relative = np.linalg.norm(turned / largest[:, None], axis=1)
+    cosines = np.abs(turned / largest[:, None]).sum(axis=1) / (relative * np.sqrt(vectors.shape[1]))
+    return np.packbits(turned > 0, axis=1), largest * relative, cosines
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """Rows whose vector can take part: finite, not zero, and of the table's most common size."""
+    """Rows whose vector can take part: finite and not zero."""
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
     bad = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    rows = rows.where(F.col("id").isNotNull() & F.col("v").isNotNull() & ~bad & F.exists("v", lambda x: x != 0))
-    sizes = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").head()
-    return rows.where(F.size("v") == (sizes.n if sizes else 0))
+    return rows.where(F.col("id").isNotNull() & F.col("v").isNotNull() & ~bad & F.exists("v", lambda x: x != 0))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -50,10 +49,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     Columns: query_id, rank (from 1), vec_id, score (in double precision, on
     the original vectors).  Ties go to the smaller id; with fewer candidates,
     all are returned.  Null, zero or non-finite vectors take no part, nor do
-    those of another size than most.
+    those, in either table, of another size than most of ``vectors``.
     """
-    codes = _blocks(usable(vectors, id_col, vector_col), BLOCK, coded=True)
-    asked = _blocks(usable(queries, id_col, vector_col), QUERY_BLOCK, coded=False)
+    candidates, asking = usable(vectors, id_col, vector_col), usable(queries, id_col, vector_col)
+    sizes = candidates.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").head()
+    common = F.size("v") == (sizes.n if sizes else 0)
+    codes = _blocks(candidates.where(common), BLOCK, coded=True)
+    asked = _blocks(asking.where(common), QUERY_BLOCK, coded=False)
     pairs = codes.crossJoin(asked.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")))  # of blocks, not of rows
     found = pairs.repartition("ids", "query_ids").mapInArrow(_searcher(k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -96,20 +98,19 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     """(query, vector) positions whose inner product may be among the ``k`` largest."""
     bits, lengths, cosines = code
     size = vectors.shape[1]
-    signs = (np.unpackbits(bits, axis=1, count=size).astype(np.float32) * 2 - 1) / np.float32(np.sqrt(size))
-    estimates = ((queries @ rotation(size)).astype(np.float32) @ signs.T) * (lengths / cosines).astype(np.float32)
-    errors = (lengths * np.sqrt(np.maximum(0, 1 - cosines**2)) / cosines * BOUND / np.sqrt(max(1, size - 1))).astype(np.float32)
-    estimates[query_ids[:, None] == ids[None, :]] = -np.inf
+    signs = (np.unpackbits(bits, axis=1, count=size) * 2.0 - 1) / np.sqrt(size)
+    estimates = ((queries @ rotation(size)) @ signs.T) * (lengths / cosines)
+    errors = lengths * np.sqrt(np.maximum(0, 1 - cosines**2)) / cosines * BOUND / np.sqrt(max(1, size - 1))
+    own = query_ids[:, None] == ids[None, :]
+    near = ~own
     if len(ids) > 2 * k:
-        first = np.argpartition(-estimates, 2 * k, axis=1)[:, : 2 * k]
+        first = np.argpartition(np.where(own, np.inf, -estimates), 2 * k, axis=1)[:, : 2 * k]
         exact = np.einsum("qd,qcd->qc", queries, vectors[first])
-        exact[np.isinf(np.take_along_axis(estimates, first, axis=1))] = -np.inf
+        exact[np.take_along_axis(own, first, axis=1)] = -np.inf
         reached = np.partition(exact, -k, axis=1)[:, -k] - 1e-9  # k candidates are at least this near
-        near = estimates + errors * np.linalg.norm(queries, axis=1)[:, None].astype(np.float32) >= reached[:, None]
+        near = estimates + errors * np.linalg.norm(queries, axis=1)[:, None] >= reached[:, None]
         np.put_along_axis(near, first, True, axis=1)
-        near &= ~np.isinf(estimates)
-    else:
-        near = ~np.isinf(estimates)
+        near &= ~own
     return np.nonzero(near)
 
 

@@ -186,6 +186,18 @@ def test_nearest_vectors_with_ties_and_unusable_rows(spark):
     assert vector_search.nearest(df.limit(0), df, k=5).count() == 0
 
 
+def test_very_large_vectors_are_found_and_sizes_may_differ(spark):
+    rng = np.random.default_rng(5)
+    vectors = [(i, rng.normal(size=16).tolist()) for i in range(300)]
+    vectors[77] = (77, [1e39] * 16)
+    vectors[78] = (78, [1e160] * 16)
+    df = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    queries = spark.createDataFrame([(1000, [2.0] * 16), (1001, [1.0, 2.0]), (1002, [1.0, 3.0])], "vec_id long, embedding array<double>")
+    found = vector_search.nearest(df, queries, k=3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found][:2] == [(1000, 78), (1000, 77)] and len(found) == 3
+    assert found[1].score == pytest.approx(3.2e40)
+
+
 def test_languages_of_held_out_texts(spark):
     rng = np.random.default_rng(1)
     vocabulary = {"aa": "kala suomi talvi järvi metsä yö".split(), "bb": "stone river winter forest night".split()}
