@@ -5,23 +5,26 @@ together, and there are at most as many lengths as a sequence has places.  The
 driver therefore plans with this small histogram: a subset-sum table over the
 available lengths (a bitset) finds the combination that fills a sequence best,
 the plan takes it as often as the counts allow, and goes on with the rest.
-Pieces get their places from the plan by their rank within their length.
+Pieces get their places from the plan by their rank within their length: the
+task that cuts them counts its own, and prefix sums of the tasks' counts give
+where each task starts.  So the pieces need no shuffle.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitguard.llm.store import saved
 from orbitguard.llm.subwords import encoder_of
-
-RANK_GROUP = 100_000  # pieces ranked together by one task, about
+from orbitguard.operators.joins import lookup_join
 
 
 def fullest(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -84,17 +87,14 @@ def pack_documents(docs: DataFrame, folder: str, tokenizer: str, end_id: int, ca
     sequence_id and offset.  Rows that share a document id are packed each on its own.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    pieces = rows.mapInArrow(_cutter(tokenizer, end_id, capacity), "doc_id long, piece int, start long, length long, ids binary")
-    pieces = saved(pieces.withColumn("row", F.monotonically_increasing_id()), folder, "pieces")
-    histogram = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
-    groups = 1 + sum(histogram.values()) // RANK_GROUP
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(groups)))
+    schema = "doc_id long, piece int, start long, length long, ids binary, part int, nth long"
+    pieces = saved(rows.mapInArrow(_cutter(tokenizer, end_id, capacity), schema), folder, "pieces")
+    counts = saved(pieces.groupBy("length", "part").count(), folder, "counts")
+    histogram = {r.length: r.pieces for r in counts.groupBy("length").agg(F.sum("count").alias("pieces")).collect()}  # at most `capacity` rows
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = dealt.groupBy("length", "part").count().select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
-    place = Window.partitionBy("length", "part").orderBy("row")
-    ranked = dealt.withColumn("place", F.row_number().over(place)).join(bases, ["length", "part"])
-    ranked = ranked.withColumn("rank", F.col("base") + F.col("place") - 1)
-    out = ranked.select("doc_id", "piece", "start", "length", "ids", "rank")
+    bases = counts.select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
+    ranked = lookup_join(pieces, bases, ["length", "part"])
+    out = ranked.select("doc_id", "piece", "start", "length", "ids", (F.col("base") + F.col("nth")).alias("rank"))
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, " + "ids array<int>, " * with_ids + "sequence_id long, offset long"
     return out.mapInArrow(_placer(plan_sequences(histogram, capacity), with_ids), schema)
 
@@ -103,6 +103,7 @@ def _cutter(tokenizer: str, end_id: int, capacity: int) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(tokenizer)
         kind = np.promote_types(encoder.dtype, np.min_scalar_type(end_id))
+        part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 out = []
@@ -111,9 +112,10 @@ def _cutter(tokenizer: str, end_id: int, capacity: int) -> Callable:
                     ids = np.append(encoder.encode(text.as_py()), kind.type(end_id)).astype(kind)
                     cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                        out.append((doc, k, a, b - a, ids[a:b].tobytes()))
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-                names = ("doc_id", "piece", "start", "length", "ids")
+                        out.append((doc, k, a, b - a, ids[a:b].tobytes(), part, seen[b - a]))
+                        seen[b - a] += 1
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
+                names = ("doc_id", "piece", "start", "length", "ids", "part", "nth")
                 columns = list(zip(*out, strict=True)) or [()] * len(names)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
 

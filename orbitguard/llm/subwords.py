@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import re
 from itertools import islice
@@ -14,6 +15,15 @@ import numpy as np
 # here start a new token where white space follows another character, so the ids of a text are
 # those of its pieces in order.  The separators U+001C to U+001F are white space to Python only.
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+# A word of Latin letters, with a space in front or not, and the punctuation behind it.
+PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+LONGEST_KNOWN = 48  # characters of a piece that is worth remembering
+
+
+def _byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in byte-level vocabularies: itself if it prints, else one from U+0100 on."""
+    hidden = [*range(33), *range(127, 161), 173]
+    return {byte: 256 + k for k, byte in enumerate(hidden)}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,10 +35,11 @@ class SubwordEncoder:
     """Encodes texts and remembers the ids of recent pieces, since most words come again.
 
     ``dtype`` is the narrowest unsigned type that holds every id.  About
-    ``limit`` pieces are remembered.
+    ``limit`` pieces are remembered, long ones never, so that an encoder which
+    stays in its worker between tasks takes some 60 MB at most.
     """
 
-    def __init__(self, path: str, limit: int = 800_000):
+    def __init__(self, path: str, limit: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of an executor share its cores
         from tokenizers import Tokenizer
 
@@ -38,6 +49,12 @@ class SubwordEncoder:
         plain = (k for k, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip or t.single_word))
         self.mark = min(plain, default=None)  # a special token: texts on both sides of it are encoded apart
         self.known: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as f:
+            config = json.load(f)
+        split = config["pre_tokenizer"] or {}
+        # Such a vocabulary splits plain words from their punctuation and changes neither.
+        self.splits_words = config["normalizer"] is None and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+        self.letters = _byte_letters()
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one whole text; none for a null or empty text."""
@@ -46,9 +63,35 @@ class SubwordEncoder:
             for p in list(islice(reversed(known), self.limit // 4)):
                 del known[p]
         new = list(set(pieces).difference(known))
+        if self.splits_words:
+            known.update(self._plain(new))
+            new = [p for p in new if p not in known]
         if new:
             known.update(zip(new, self._coded(new), strict=True))
-        return np.frombuffer(b"".join(map(known.__getitem__, pieces)), self.dtype)
+        ids = np.frombuffer(b"".join(map(known.__getitem__, pieces)), self.dtype)
+        for p in new:
+            if len(p) > LONGEST_KNOWN:
+                del known[p]
+        return ids
+
+    def _plain(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of those pieces that are plain words.
+
+        They go straight to the vocabulary's merges, which takes a third of the time.
+        """
+        tokenize, letters, plain = self.tokenizer.model.tokenize, self.letters, PLAIN.fullmatch
+        found, ids, ends = [], [], [0]
+        for piece in pieces:
+            match = plain(piece) if len(piece) <= LONGEST_KNOWN else None
+            if match:
+                for part in match.groups():
+                    if part:
+                        part = part.replace(" ", chr(letters[32])) if part.isascii() else part.encode().decode("latin-1").translate(letters)
+                        ids += [token.id for token in tokenize(part)]
+                found.append(piece)
+                ends.append(len(ids) * self.dtype.itemsize)
+        data = np.array(ids, self.dtype).tobytes()
+        return {piece: data[a:b] for piece, a, b in zip(found, ends, ends[1:], strict=False)}
 
     def _coded(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes.  One call for all is cheaper than a batch of short texts."""
