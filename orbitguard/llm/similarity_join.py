@@ -81,13 +81,14 @@ def _prefixes(words: int, percent: int, sketch) -> Callable:
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, common = WordHashes(), sketch.value
         for batch in batches:
-            out: list[list[np.ndarray]] = [[], [], []]
+            out: list[list[np.ndarray]] = [[], [], [], []]
             for text in batch["text"]:
                 ngrams = shingle_set(hashes.of(spaced_words(text.as_py())), words)
                 if not len(ngrams):
                     continue
                 key = np.bitwise_xor.reduce(mix(ngrams + np.uint64(len(ngrams))), initial=0)
-                length = len(ngrams) - -(-percent * len(ngrams) // 100) + 1
+                size = len(ngrams)
+                length = size - -(-percent * size // 100) + 1
                 rarity = common[(ngrams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
                 if length < len(ngrams):  # the sort below needs only the n-grams up to the last rarity taken
                     near = rarity <= np.partition(rarity, length - 1)[length - 1]
@@ -96,22 +97,31 @@ def _prefixes(words: int, percent: int, sketch) -> Callable:
                 out[0].append(prefix)
                 out[1].append(np.full(len(prefix), key, np.uint64))
                 out[2].append(np.arange(len(prefix), dtype=np.int64))
+                out[3].append(np.full(len(prefix), size, np.int64))
             if out[0]:
                 columns = [pa.array(np.concatenate(c).view(np.int64)) for c in out]
-                yield pa.RecordBatch.from_arrays(columns, ["ngram", "key", "place"])
+                yield pa.RecordBatch.from_arrays(columns, ["ngram", "key", "place", "size"])
 
     return postings
 
 
-def _may_be_similar(a: Callable[[str], Column], b: Callable[[str], Column], percent: int) -> Column:
-    """Size, positional and suffix filters on two documents that share an n-gram of their prefixes."""
-    total = a("size") + b("size")
-    needed = F.ceil(percent * total / F.lit(100 + percent) - 1e-9)  # n-grams that similar sets of these sizes share
+def _needed(a: Callable[[str], Column], b: Callable[[str], Column], percent: int) -> Column:
+    """How many n-grams similar sets of these sizes share."""
+    return F.ceil(percent * (a("size") + b("size")) / F.lit(100 + percent) - 1e-9)
+
+
+def _places_allow(a: Callable[[str], Column], b: Callable[[str], Column], percent: int) -> Column:
+    """Size and positional filters on two documents that share an n-gram of their prefixes."""
     sizes = F.least(a("size"), b("size")) * 100 >= F.greatest(a("size"), b("size")) * percent
     # Before the shared n-gram and behind it, no more can be shared than the smaller part holds.
     reach = F.least(a("place"), b("place")) + F.least(a("size") - a("place"), b("size") - b("place"))
+    return sizes & (reach >= _needed(a, b, percent))
+
+
+def _signatures_allow(a: Callable[[str], Column], b: Callable[[str], Column], percent: int) -> Column:
+    """Suffix filter: the sets differ in at least as many n-grams as their signatures differ in bits."""
     differing = sum((F.bit_count(a(f"p{k}").bitwiseXOR(b(f"p{k}"))) for k in range(PARITIES)), F.lit(0))
-    return sizes & (reach >= needed) & (differing <= total - 2 * needed)
+    return differing <= a("size") + b("size") - 2 * _needed(a, b, percent)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int, folder: str, step: str) -> DataFrame:
@@ -171,30 +181,35 @@ def similar_groups(docs: DataFrame, folder: str, words: int = 5, percent: int =
         common[row.block * (len(common) // SKETCH_BLOCKS) :][: len(common) // SKETCH_BLOCKS] = np.frombuffer(row.counts, np.uint32)
     sketch = spark.sparkContext.broadcast(common)
 
-    postings = saved(texts.mapInArrow(_prefixes(words, percent, sketch), "ngram long, key long, place long"), folder, "postings")
+    postings = saved(texts.mapInArrow(_prefixes(words, percent, sketch), "ngram long, key long, place long, size long"), folder, "postings")
     # n-grams that the prefixes of several classes share; of those with the same classes, one is enough.
     # Copies of a document weigh alike in all its n-grams, so they need not be removed first.
     who = F.sum(F.shiftrightunsigned(F.xxhash64("key"), 30)).alias("who")
     lists = postings.groupBy("ngram").agg(F.min("key").alias("pivot"), F.max("key").alias("last"), who).where("pivot < last")
     lists = saved(lists.groupBy("pivot", "last", "who").agg(F.min("ngram").alias("ngram")).select("ngram", "pivot"), folder, "lists")
-    shared = lookup_join(postings, lists, ["ngram"]).distinct().join(classes.drop("id"), "key")
-    shared = saved(shared, folder, "shared")
+    shared = saved(lookup_join(postings, lists, ["ngram"]).distinct(), folder, "shared")
 
     a, b = shared.where("key = pivot").alias("a"), shared.where("key > pivot").alias("b")
     of_a, of_b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
     both = F.col("a.key").alias("a"), F.col("b.key").alias("b")
-    tested = a.join(b, (of_a("ngram") == of_b("ngram")) & _may_be_similar(of_a, of_b, percent)).select(*both)
+    # At most one pair for each shared n-gram of a document, so signatures can wait until the pairs are distinct.
+    pairs = a.join(b, (of_a("ngram") == of_b("ngram")) & _places_allow(of_a, of_b, percent)).select(*both).distinct()
+    signed = classes.select("key", "size", *signature)
+    tested = pairs.join(signed.alias("x"), F.col("a") == F.col("x.key")).join(signed.alias("y"), F.col("b") == F.col("y.key"))
+    tested = tested.where(_signatures_allow(lambda c: F.col(f"x.{c}"), lambda c: F.col(f"y.{c}"), percent)).select("a", "b")
     links = saved(_verified(tested, texts, classes, words, percent, folder, "pivot"), folder, "pivot-links")
     labels = connected(links, f"{folder}/pivot-components")
 
     labelled = shared.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     open_ngrams = labelled.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("ngram")
     earlier = Window.partitionBy("key").orderBy("place").rowsBetween(-LOOK_BACK, -1)
-    rest = saved(labelled.join(open_ngrams, "ngram").withColumn("earlier", F.collect_list("ngram").over(earlier)), folder, "open")
+    rest = lookup_join(labelled, open_ngrams, ["ngram"]).withColumn("earlier", F.collect_list("ngram").over(earlier))
+    rest = saved(rest.join(signed.drop("size"), "key"), folder, "open")
     a, b = rest.where("key > pivot").alias("a"), rest.where("key > pivot").alias("b")
     apart = (of_a("ngram") == of_b("ngram")) & (of_a("key") < of_b("key")) & (of_a("component") != of_b("component"))
+    similar = _places_allow(of_a, of_b, percent) & _signatures_allow(of_a, of_b, percent)
     repeated = F.arrays_overlap(of_a("earlier"), of_b("earlier"))
-    tested = a.join(b, apart & _may_be_similar(of_a, of_b, percent) & ~repeated).select(*both)
+    tested = a.join(b, apart & similar & ~repeated).select(*both)
     more = _verified(tested, texts, classes, words, percent, folder, "member")
     labels = connected(links.union(more), f"{folder}/components")
 
