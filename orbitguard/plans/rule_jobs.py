@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitguard.operators.joins import lookup_join
+from orbitguard.operators.notifications import notifications
 from orbitguard.plans.config_sql import RULE_CATALOG_SQL
 from orbitguard.plans.table_run import TableRun
 from orbitguard.plans.table_sql import BASE_ALARMS_SQL, CORRELATION_ALARMS_SQL
@@ -62,6 +63,11 @@ def condition_coverage(alarms: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def alarm_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """What an operator is told: each rule's alarms, silenced for an hour after every notification."""
+    return notifications(TableRun(spark, folder).ordered_rows())
+
+
 def rule_cofiring(spark: SparkSession, folder: str) -> DataFrame:
     """Which base rules fire in the same frames: redundant ones, and candidates for correlation rules."""
     run = TableRun(spark, folder)
