@@ -13,6 +13,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,18 +75,21 @@ def format_conversations(rows: DataFrame, template: Template = marked_turns, lea
     turns = F.transform(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
     whole = clean.groupBy("conv_id").agg(turns.alias("turns"))
 
-    @F.pandas_udf("formatted string, loss_spans array<struct<start:int,end:int>>, rewrites_history boolean")
-    def render(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for conversations in parts:
-            out = []
-            for conversation in conversations:
-                own = [(t["role"], t["text"]) for t in conversation]
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part.slice(at, 1000) for part in batches for at in range(0, part.num_rows, 1000)):
+            texts, learned, rewritten = [], [], []
+            for conversation in batch["turns"]:
+                own = [(t["role"], t["text"]) for t in conversation.as_py()]
                 text, spans = turn_spans(own, template)
-                learned = [{"start": a, "end": b} for (role, _), (a, b) in zip(own, spans or [], strict=False) if role in learned_roles]
-                out.append((text, learned, spans is None))
-            yield pd.DataFrame(out, columns=["formatted", "loss_spans", "rewrites_history"])
-
-    return whole.select("conv_id", render("turns").alias("r")).select("conv_id", "r.*")
+                texts.append(text)
+                learned.append([{"start": a, "end": b} for (role, _), (a, b) in zip(own, spans or [], strict=False) if role in learned_roles])
+                rewritten.append(spans is None)
+            spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+            columns = [batch["conv_id"], pa.array(texts, pa.string()), pa.array(learned, spans_type), pa.array(rewritten, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["conv_id", "formatted", "loss_spans", "rewrites_history"])
+
+    conv_type = whole.schema["conv_id"].dataType.simpleString()
+    return whole.mapInArrow(render, f"conv_id {conv_type}, formatted string, loss_spans array<struct<start:int,end:int>>, rewrites_history boolean")
 
 
 def formatted_digest(formatted: DataFrame) -> DataFrame:

@@ -282,3 +282,17 @@ def test_attention_gradients_and_training():
         assert found[name][1, 2] == pytest.approx((above - below) / 0.02, abs=2e-4)
     losses = attention.AttentionModel(np.full((6, 6), -math.log(6))).train([np.arange(200) % 5] * 4, 5, steps=150)
     assert np.mean(losses[-10:]) < 0.3 * losses[0]
+
+
+def test_each_conversation_is_rendered_once(spark):
+    rows = spark.createDataFrame([(None, 0, "user", "hi"), (None, 1, "assistant", "ok")], "conv_id long, turn int, role string, text string")  # made up
+    calls = spark.sparkContext.accumulator(0)
+
+    def counting(turns):
+        calls.add(not turns)  # each rendering starts from no turns
+        return chat_format.marked_turns(turns)
+
+    row = chat_format.format_conversations(rows, counting).select("conv_id", "formatted", "loss_spans", "rewrites_history").collect()[0]
+    assert calls.value == 1 and row.conv_id is None and not row.rewrites_history
+    assert [row.formatted[s.start : s.end] for s in row.loss_spans] == ["ok"]
+    assert chat_format.format_conversations(rows.limit(0)).count() == 0
