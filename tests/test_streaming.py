@@ -13,6 +13,7 @@ from compare import assert_same, spark_rows
 from orbitguard.plans.table_jobs import monitor_table
 from orbitguard.plans.table_run import ALARM_COLUMNS, TableRun
 from orbitguard.streaming import jobs
+from orbitguard.streaming import release as releases
 
 READINGS = ("reading_id long, spacecraft_id string, sensor_id string, ts timestamp, value double, "
             "priority string, received_at timestamp")
@@ -92,6 +93,22 @@ def test_release_stream_with_tight_lateness_across_a_restart(spark, tmp_path):
     _check_audit_files(release, [r for r in rows if r[0] in accepted], catalog)
 
 
+def test_release_numbers_its_readings_once(spark, tmp_path, monkeypatch):
+    lines, stored, state_of = [], [], releases.series_state
+
+    def watched(timeline, *args):
+        lines.append(timeline)
+        stored.append(timeline.storageLevel.useMemory)
+        return state_of(timeline, *args)
+
+    monkeypatch.setattr(releases, "series_state", watched)
+    landing = str(tmp_path / "landing")
+    _land(spark, _rows(), landing, 1)
+    jobs.run_release(spark, landing, str(tmp_path / "run"), *_config(spark))
+    assert stored == [True]
+    assert not lines[0].storageLevel.useMemory
+
+
 def _check_audit_files(release, accepted, catalog):
     """Every accepted reading stands in exactly one audit file, under a header with the file's number and size."""
     readings = {r[0]: r for r in accepted}
