@@ -16,6 +16,7 @@ from orbitguard.sources import rules as ru
 from orbitguard.sources.tables import load
 
 ALARM_COLUMNS = ("spacecraft_id", "ts", "reading_id", "sensor_id", "value", "rule_idx", "rule_id", "priority")
+SERIES_COLUMNS = ("spacecraft_id", "sensor_id", "_chunk", "ts", "reading_id", "value")
 
 
 class TableRun:
@@ -75,21 +76,24 @@ class TableRun:
         """Clean deliveries flagged known or unknown."""
         return mon.resolve_sensors(self.deliveries, self.catalog)
 
+    def _series(self) -> DataFrame:
+        """One row per known reading, partitioned by sensor and time chunk, with the columns that series are judged by."""
+        return mon.known_series(self.resolved, self.layout).select(*SERIES_COLUMNS)
+
     @cached_property
     def series(self) -> DataFrame:
-        """One row per known reading, partitioned by sensor and time chunk.
-
-        Written once: the numbering reads it twice, once per row
-        and once per chunk summary, and would otherwise scan the readings and
-        shuffle them once for each pass.
-        """
-        return kept(mon.known_series(self.resolved, self.layout), "series")
+        """One row per known reading; written once, since most jobs read it both by row and by chunk."""
+        return kept(self._series(), "series")
 
     @cached_property
     def timeline(self) -> DataFrame:
         """Known readings numbered per sensor; written once because
-        rule evaluation reads it twice: per row and per chunk summary."""
-        return kept(mon.sensor_timeline(self.series, self.layout.series_key, list(self.layout.order)), "timeline")
+        rule evaluation reads it twice: per row and per chunk summary.
+
+        The numbering reads its series twice as well, but both times the same
+        columns, so one shuffle serves both and nothing is written before it.
+        """
+        return kept(mon.sensor_timeline(self._series(), self.layout.series_key, list(self.layout.order)), "timeline")
 
     @cached_property
     def judged(self) -> DataFrame:

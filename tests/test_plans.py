@@ -6,6 +6,7 @@ import re
 
 from folders import data_dir
 
+from orbitguard.plans import table_run
 from orbitguard.plans.file_run import FileRun
 from orbitguard.plans.table_run import TableRun
 
@@ -26,3 +27,11 @@ def test_rule_evaluation_has_no_python_and_no_global_window(spark):
         for line in plan.splitlines():
             if re.search(r"\bWindow \[", line):
                 assert "], [], [" not in line, line
+
+
+def test_readings_are_stored_once_before_rules_are_judged(spark, monkeypatch):
+    stored, plain = [], table_run.kept
+    monkeypatch.setattr(table_run, "kept", lambda df, name: stored.append((name, df.columns)) or plain(df, name))
+    TableRun(spark, data_dir("sf0.001")).timeline
+    assert [name for name, _ in stored] == ["catalog", "timeline"]
+    assert "received_at" not in stored[-1][1]
