@@ -3,8 +3,8 @@
 Before a revised rule file is deployed, its alarms are compared with those of
 the rules in force.  Rules are matched by (spacecraft_id, rule_id, type), since
 a revision may reorder a file; rules that agree in all three are matched in
-file order.  Both sets are evaluated by the same table run over the same clean
-readings, so only the rules differ.
+file order.  Both sets are evaluated over the same clean readings, which are
+ordered and numbered once, so only the rules differ.
 """
 
 from __future__ import annotations
@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbitguard.operators.joins import lookup_join
-from orbitguard.plans.table_run import TableRun
+from orbitguard.plans.table_run import ALARM_COLUMNS, TableRun
+from orbitguard.session import kept
 
 RULE_KEY = ("spacecraft_id", "rule_id", "rule_type", "rule_copy")
 
 
-def _alarms(spark: SparkSession, folder: str, rules: DataFrame) -> DataFrame:
-    """Every alarm of a rule set: base alarms by reading, correlations by frame (``reading_id`` is null)."""
-    run = TableRun(spark, folder, rules=rules)
+def _alarms(run: TableRun) -> DataFrame:
+    """Every alarm of a run's rule set: base alarms by reading, correlations by frame (``reading_id`` is null)."""
+    rules = run.rules
+    run.alarms = kept(run.alarms.select(*ALARM_COLUMNS, "type"), "alarms")  # correlations are made of them
     same = Window.partitionBy("spacecraft_id", "rule_id", "type").orderBy("rule_idx")
     numbered = rules.select(
         "spacecraft_id", "rule_idx", "rule_id", F.col("type").alias("rule_type"), F.row_number().over(same).alias("rule_copy")
@@ -32,8 +34,9 @@ def _alarms(spark: SparkSession, folder: str, rules: DataFrame) -> DataFrame:
 
 def compared_alarms(spark: SparkSession, folder: str, current: DataFrame, revised: DataFrame) -> DataFrame:
     """Each alarm that either rule set raises, and whether it is ``in_current`` and ``in_revised``."""
-    now = _alarms(spark, folder, current).withColumn("revised", F.lit(False))
-    then = _alarms(spark, folder, revised).withColumn("revised", F.lit(True))
+    run = TableRun(spark, folder, rules=current)
+    now = _alarms(run).withColumn("revised", F.lit(False))
+    then = _alarms(run.with_rules(revised)).withColumn("revised", F.lit(True))
     return now.unionByName(then).groupBy(*RULE_KEY, "ts", "reading_id").agg(
         F.bool_or(~F.col("revised")).alias("in_current"), F.bool_or("revised").alias("in_revised")
     )

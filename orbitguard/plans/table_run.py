@@ -95,6 +95,12 @@ class TableRun:
         """
         return kept(mon.sensor_timeline(self._series(), self.layout.series_key, list(self.layout.order)), "timeline")
 
+    def with_rules(self, rules: DataFrame) -> TableRun:
+        """The same readings, numbered once, under other rules."""
+        other = TableRun(self.spark, self.folder, self.chunk_micros, self._readings, rules, self.catalog)
+        other.timeline = self.timeline
+        return other
+
     @cached_property
     def judged(self) -> DataFrame:
         bound = mon.bind_rules(self.timeline, self.rules)
@@ -113,8 +119,9 @@ class TableRun:
         return rows.select(*ALARM_COLUMNS, *extra)
 
     def correlation_rows(self) -> DataFrame:
-        """One row per fired correlation with its logic and evidence."""
-        return self.frames.select("spacecraft_id", "ts", F.explode("corr_alarms").alias("c")).select(
+        """One row per fired correlation with its logic and evidence; it follows from the base alarms alone."""
+        frames = fr.frame_alarms(self.alarms, self.rules, self.layout)
+        return frames.select("spacecraft_id", "ts", F.explode("corr_alarms").alias("c")).select(
             "spacecraft_id",
             "ts",
             F.col("c.rule_idx").alias("rule_idx"),

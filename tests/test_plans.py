@@ -6,7 +6,8 @@ import re
 
 from folders import data_dir
 
-from orbitguard.plans import table_run
+from orbitguard.operators import monitoring
+from orbitguard.plans import diff_jobs, table_run
 from orbitguard.plans.file_run import FileRun
 from orbitguard.plans.table_run import TableRun
 
@@ -35,3 +36,12 @@ def test_readings_are_stored_once_before_rules_are_judged(spark, monkeypatch):
     TableRun(spark, data_dir("sf0.001")).timeline
     assert [name for name, _ in stored] == ["catalog", "timeline"]
     assert "received_at" not in stored[-1][1]
+
+
+def test_two_rule_sets_share_the_numbered_readings(spark, monkeypatch):
+    numbered, plain = [], monitoring.sensor_timeline
+    monkeypatch.setattr(monitoring, "sensor_timeline", lambda *args, **options: numbered.append(args) or plain(*args, **options))
+    folder = data_dir("sf0.001")
+    rules = TableRun(spark, folder).rules
+    assert diff_jobs.rule_set_diff(spark, folder, rules, rules.where("type != 'stateful'")).count()
+    assert len(numbered) == 1
