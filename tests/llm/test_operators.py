@@ -257,6 +257,21 @@ def test_rare_subwords_are_seen_and_predicted_in_context():
     assert np.exp(model.log_probabilities(same, every, np.zeros(6, bool))).sum(axis=0) == pytest.approx(np.ones(attention.BLOCK), rel=1e-3)
 
 
+def test_a_step_changes_the_subwords_that_have_a_gradient():
+    rng = np.random.default_rng(1)
+    outputs = np.array([0, 1, 1, 2, 2, 3])
+    model = attention.AttentionModel(np.log(np.full((4, 4), 1 / 4)), outputs=outputs, uses=np.full(6, 10))
+    model.weights["out"] += rng.normal(size=model.weights["out"].shape).astype(np.float32)
+    model.weights["member"] += rng.normal(size=model.weights["member"].shape).astype(np.float32)
+    inputs, targets, valid, first, _ = attention.windows([np.array([0, 1, 2, 1] * 300)], 5)
+    _, found = model.gradients(inputs, targets, valid, first)
+    before = {name: w.copy() for name, w in model.weights.items()}
+    model.step(inputs, targets, valid, first, 0.01)
+    for name in attention.TABLES:
+        changed = (model.weights[name] != before[name]).any(axis=1)
+        assert 0 < changed.sum() < 6 and changed.tolist() == found[name].any(axis=1).tolist()
+
+
 def test_every_subword_has_an_output():
     outputs = lm_scoring.shared_outputs(np.arange(50_258))
     assert set(outputs) == set(range(lm_scoring.OUTPUTS)) and (outputs == outputs[-1]).sum() == 1
