@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 from compare import assert_same, spark_rows
 
+from orbitguard.operators import tasks
 from orbitguard.plans.table_jobs import monitor_table
 from orbitguard.plans.table_run import ALARM_COLUMNS, TableRun
 from orbitguard.streaming import jobs
@@ -173,6 +174,28 @@ def test_threshold_and_dedup_streams(spark, tmp_path):
     assert os.path.isdir(paths["quarantine"])
 
 
+def test_larger_micro_batches_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    rows = _rows(seed=17)
+    landing, path = str(tmp_path / "landing"), str(tmp_path / "clean")
+    _land(spark, rows, landing, 2)
+    whole = {r.reading_id for r in spark.read.parquet(landing).collect()}
+    monkeypatch.setattr(tasks, "TASK_ROWS", 5)
+    dealt_to, append = [], jobs._append
+
+    def watched(fresh, *args):
+        dealt_to.append(fresh.rdd.getNumPartitions())
+        append(fresh, *args)
+
+    monkeypatch.setattr(jobs, "_append", watched)
+    batches = [spark.read.parquet(f) for f in sorted(spark.read.parquet(landing).inputFiles())]
+    sizes = [batch.count() for batch in batches]
+    for k, batch in enumerate(batches):
+        jobs._append_new(batch, path, k)
+    assert dealt_to[0] == -(-sizes[0] // 5) and dealt_to[-1] > dealt_to[0]
+    found = [r.reading_id for r in jobs.appended_rows(spark, path).collect()]
+    assert len(found) == len(whole) and set(found) == whole
+
+
 def test_streams_can_go_on_after_a_drain(spark, tmp_path):
     rows = _rows(seed=11)
     catalog, rules = _config(spark)
