@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orbitguard.operators import frames as fr
 from orbitguard.operators import monitoring as mon
+from orbitguard.operators.tasks import tasks_for
 from orbitguard.session import kept
 from orbitguard.sources import catalog as cat
 from orbitguard.sources import readings as rd
@@ -32,7 +33,6 @@ class TableRun:
         self.spark = spark
         self.folder = folder
         self.chunk_micros = chunk_micros
-        self.layout = mon.table_layout(chunk_micros)
         self._readings = readings
         self._rules = rules
         self._catalog = catalog
@@ -41,6 +41,10 @@ class TableRun:
     def readings(self) -> DataFrame:
         return self._readings if self._readings is not None else load(self.spark, self.folder, "sensor_readings")
 
+    @cached_property
+    def layout(self) -> mon.Layout:
+        return mon.table_layout(self.chunk_micros, tasks_for(self.spark, self.readings.count()))
+
     @cached_property
     def yaml_lines(self) -> DataFrame:
         return load(self.spark, self.folder, "sensor_yaml_lines")
@@ -93,18 +97,19 @@ class TableRun:
         The numbering reads its series twice as well, but both times the same
         columns, so one shuffle serves both and nothing is written before it.
         """
-        return kept(mon.sensor_timeline(self._series(), self.layout.series_key, list(self.layout.order)), "timeline")
+        layout = self.layout
+        return kept(mon.sensor_timeline(self._series(), layout.series_key, list(layout.order), tasks=layout.tasks), "timeline")
 
     def with_rules(self, rules: DataFrame) -> TableRun:
         """The same readings, numbered once, under other rules."""
         other = TableRun(self.spark, self.folder, self.chunk_micros, self._readings, rules, self.catalog)
-        other.timeline = self.timeline
+        other.layout, other.timeline = self.layout, self.timeline
         return other
 
     @cached_property
     def judged(self) -> DataFrame:
-        bound = mon.bind_rules(self.timeline, self.rules)
-        return mon.evaluate_base_rules(bound, self.layout.series_key, list(self.layout.order))
+        bound = mon.bound_pairs(self.timeline, self.rules, self.layout)
+        return mon.evaluate_base_rules(bound, self.layout.series_key, list(self.layout.order), tasks=self.layout.tasks)
 
     @cached_property
     def alarms(self) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 
+from compare import assert_same, spark_rows
 from folders import data_dir
 
-from orbitguard.operators import monitoring
+from orbitguard.operators import monitoring, tasks
 from orbitguard.plans import diff_jobs, table_run
 from orbitguard.plans.file_run import FileRun
 from orbitguard.plans.table_run import TableRun
@@ -38,6 +39,19 @@ def test_readings_are_stored_once_before_rules_are_judged(spark, monkeypatch):
     assert "received_at" not in stored[-1][1]
 
 
+def test_more_readings_are_dealt_to_more_tasks(spark, monkeypatch):
+    """No task takes all the more readings, and frames and alarms stay the same."""
+    folder = data_dir("sf0.001")
+    monkeypatch.setattr(tasks, "TASK_ROWS", TableRun(spark, folder).readings.count() // 30)
+    many = TableRun(spark, folder)
+    assert all(df.rdd.getNumPartitions() > 30 for df in (many._series(), many.judged, many.frames))
+    monkeypatch.undo()
+    few = TableRun(spark, folder)
+    assert few.layout.tasks is None
+    for name in ("judged", "frames"):
+        assert_same(spark_rows(getattr(many, name)), spark_rows(getattr(few, name)), name)
+
+
 def test_two_rule_sets_share_the_numbered_readings(spark, monkeypatch):
     numbered, plain = [], monitoring.sensor_timeline
     monkeypatch.setattr(monitoring, "sensor_timeline", lambda *args, **options: numbered.append(args) or plain(*args, **options))
