@@ -110,6 +110,19 @@ def test_release_numbers_its_readings_once(spark, tmp_path, monkeypatch):
     assert not lines[0].storageLevel.useMemory
 
 
+def test_a_release_of_more_readings_has_more_tasks(spark, tmp_path, monkeypatch):
+    rows = _rows(seed=19)
+    catalog, rules = _config(spark)
+    batch = TableRun(spark, "unused", readings=spark.createDataFrame(rows, READINGS), rules=rules, catalog=catalog)
+    want = spark_rows(batch.alarms.select(*ALARM_COLUMNS))
+    monkeypatch.setattr(tasks, "TASK_ROWS", 20)
+    landing = str(tmp_path / "landing")
+    _land(spark, rows, landing, 1)
+    release = jobs.run_release(spark, landing, str(tmp_path / "run"), catalog, rules)
+    assert release.layout.tasks == 12  # 240 clean readings
+    assert_same(spark_rows(release.result("alarms").select(*ALARM_COLUMNS)), want, "alarms")
+
+
 def _check_audit_files(release, accepted, catalog):
     """Every accepted reading stands in exactly one audit file, under a header with the file's number and size."""
     readings = {r[0]: r for r in accepted}
