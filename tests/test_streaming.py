@@ -250,3 +250,18 @@ def test_a_later_run_sees_readings_that_landed_since(spark, tmp_path):
     again = TableRun(spark, "unused", readings=spark.read.parquet(landing), rules=rules, catalog=catalog)
     whole = TableRun(spark, "unused", readings=spark.createDataFrame(rows, READINGS), rules=rules, catalog=catalog)
     assert again.alarms.count() == whole.alarms.count()
+
+
+def test_copies_of_pending_readings_are_released_once(spark, tmp_path):
+    """Arriving readings are stored as they come; a copy meets its reading when both are released."""
+    start = datetime.datetime(2026, 3, 2)
+    rows = [(i, "SC1", "A", start + datetime.timedelta(minutes=i), 5.0, "LOW", start) for i in range(4)]
+    landing = str(tmp_path / "landing")
+    _land(spark, rows, landing, 1)
+    _land(spark, rows[:2], landing, 1)
+    release = jobs.run_release(spark, landing, str(tmp_path / "run"), *_config(spark), audit=True)
+    assert spark.read.parquet(release.path("clean")).count() == 6
+    for name in ("clean", "monitor", "audit"):
+        assert release.result(name).count() == 4, name
+    assert [r["n_readings"] for r in spark.read.parquet(release.path("frames")).collect()] == [1] * 4
+    assert sorted(r["reading_id"] for r in release.result("alarms").where("rule_id = 'R1'").collect()) == [0, 1, 2, 3]
