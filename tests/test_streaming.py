@@ -265,3 +265,13 @@ def test_copies_of_pending_readings_are_released_once(spark, tmp_path):
         assert release.result(name).count() == 4, name
     assert [r["n_readings"] for r in spark.read.parquet(release.path("frames")).collect()] == [1] * 4
     assert sorted(r["reading_id"] for r in release.result("alarms").where("rule_id = 'R1'").collect()) == [0, 1, 2, 3]
+
+
+def test_threshold_stream_keeps_only_alarms(spark, tmp_path):
+    start = datetime.datetime(2026, 3, 2)
+    landing = str(tmp_path / "landing")
+    for value, rid in ((5.0, 1), (1.0, 2), (5.0, 1)):
+        _land(spark, [(rid, "SC1", "A", start, value, "LOW", start)], landing, 1)
+    out = jobs.run_threshold_stream(spark, landing, str(tmp_path / "run"), *_config(spark))
+    assert [r["reading_id"] for r in jobs.appended_rows(spark, out).collect()] == [1]
+    assert {p.name for p in (tmp_path / "run").iterdir()} == {"_checkpoint", "threshold_alarms", "threshold_alarms_schema"}
