@@ -275,3 +275,13 @@ def test_threshold_stream_keeps_only_alarms(spark, tmp_path):
     out = jobs.run_threshold_stream(spark, landing, str(tmp_path / "run"), *_config(spark))
     assert [r["reading_id"] for r in jobs.appended_rows(spark, out).collect()] == [1]
     assert {p.name for p in (tmp_path / "run").iterdir()} == {"_checkpoint", "threshold_alarms", "threshold_alarms_schema"}
+
+
+def test_lines_of_one_export_file_are_checked_by_many_tasks(spark, tmp_path, monkeypatch):
+    scans, classify = [], jobs.tm.classify_lines
+    monkeypatch.setattr(jobs.tm, "classify_lines", lambda scan: scans.append(scan) or classify(scan))
+    lines = [(i, "SC1", "a.csv", i, f"t{i},A,{i}.5,LOW") for i in range(1, 6)]
+    spark.createDataFrame(lines, jobs.LINES_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    paths = jobs.run_ingest_stream(spark, str(tmp_path / "landing"), str(tmp_path / "run"), _config(spark)[0])
+    assert spark.read.parquet(paths["readings"]).count() == 4
+    assert "hashpartitioning(source_file" in scans[0]._jdf.queryExecution().executedPlan().toString()
