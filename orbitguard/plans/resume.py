@@ -96,6 +96,7 @@ def run_part(
     series_seed = _state(spark, state_dir, "series_state")
     rule_seed = _state(spark, state_dir, "rule_state")
     timeline, judged = mon.evaluate_with_state(released, rules, layout, series_seed, rule_seed)
+    timeline.persist()  # the judging and both states read it
     alarms = judged.where("fired")
     frames = fr.frame_results(released, alarms, rules, layout, attrs=("spacecraft_id", "ts"))
     frames.write.mode("overwrite").parquet(paths["frames"])
@@ -116,7 +117,7 @@ def run_part(
         series_state(timeline, key, series_seed).write.mode("overwrite").parquet(
             os.path.join(paths["state"], "series_state")
         )
-        rule_state(judged, key, rule_seed).write.mode("overwrite").parquet(os.path.join(paths["state"], "rule_state"))
+        rule_state(mon.bind_rules(timeline, rules), key, rule_seed).write.mode("overwrite").parquet(os.path.join(paths["state"], "rule_state"))
         written = spark.read.parquet(paths["log_lines"]).groupBy("source_file").agg(
             F.count_if(F.col("log") == "valid_data").alias("_v"), F.count_if(F.col("log") == "alarms").alias("_a")
         )
@@ -137,6 +138,7 @@ def run_part(
             .write.mode("overwrite")
             .parquet(os.path.join(paths["state"], "progress"))
         )
+    timeline.unpersist()
     return paths
 
 

@@ -8,6 +8,7 @@ from folders import data_dir
 from pyspark.sql import functions as F
 
 from orbitguard.plans import diff_jobs, file_jobs, file_sql, merge_jobs, resume, table_jobs
+from orbitguard.plans.file_run import FileRun
 from orbitguard.sources import rules as ru
 from orbitguard.sources.tables import load
 
@@ -69,3 +70,16 @@ def test_rule_set_diff_compares_correlations_and_keeps_equal_ids_apart(spark):
     assert sum(r["added"] for r in base) == sum(r["current_alarms"] for r in base) > 0
     changed = [r for r in rows if r["rule_type"] == "correlation" and r["rule_copy"] == 1]
     assert sum(r["added"] for r in changed) > 0
+
+
+def test_a_stopped_run_numbers_its_readings_once(spark, tmp_path, monkeypatch):
+    stored, state_of = [], resume.series_state
+
+    def watched(timeline, *args):
+        stored.append(timeline.storageLevel.useMemory)
+        return state_of(timeline, *args)
+
+    monkeypatch.setattr(resume, "series_state", watched)
+    run = FileRun(spark, data_dir("sf0.001"))
+    resume.run_part(spark, run.lines.where("line_no < 50"), run.catalog, run.rules, str(tmp_path), final=False)
+    assert stored == [True]
